@@ -9,8 +9,6 @@ checkpointed once so the sinks do not recompute them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from timebill.operators import ledger as L
 from timebill.operators import rates as R
 from timebill.operators.narratives import with_narratives
 from timebill.sources.conformance import require_conformance
+from timebill.session import lazy
 from timebill.sources.tables import BillingTables
 
 SUCCESS, PERMANENT, TRANSIENT = "SUCCESS", "PERMANENT_FAILURE", "TRANSIENT_FAILURE"
@@ -126,16 +125,61 @@ def outcomes(checked: DataFrame, requests: DataFrame, failures: DataFrame) -> Da
     return x.select("group_id", status.alias("status"), "reason", _message().alias("message"))
 
 
-@dataclass(frozen=True)
 class PostingRun:
-    """The lazy tables of one posting run."""
+    """The tables of one posting run, built on first use.
+
+    ``stash`` decides how shared intermediate tables are kept: written
+    once to the shared folder (``Stash``) when several outputs read them,
+    or left as plans (``lazy``). The per-group facts, the posting
+    requests, the priced requests and the posted lines are each stashed
+    once, so every output plan starts from a few file scans.
+    """
+
+    def __init__(self, t: BillingTables, params: PostingParams = PostingParams(),
+                 existing_lines: DataFrame | None = None, stash=lazy):
+        require_conformance(t.as_dict())
+        self.t = t
+        self.params = params
+        self.existing_lines = existing_lines
+        self._stash = stash
+        self._memo: dict[str, DataFrame] = {}
+        self.stages: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = self._stash(build(), name)
+        return self._memo[name]
+
+    @property
+    def checked(self) -> DataFrame:
+        """One row per distinct group with its intake facts, login and intake reason."""
+        def build():
+            facts = I.group_facts(I.distinct_groups(self.t.time_groups), self.params)
+            return I.with_intake_reason(I.with_login(facts, self.t.persons))
+        return self._once("checked", build)
 
-    params: PostingParams
-    checked: DataFrame
-    requests: DataFrame
-    charged: DataFrame
-    stages: dict[str, DataFrame] = field(default_factory=dict)
-    existing_lines: DataFrame | None = None
+    @property
+    def requests(self) -> DataFrame:
+        return self._once("requests", lambda: I.posting_requests(self.checked, self.t.cases))
+
+    @property
+    def charged(self) -> DataFrame:
+        """Every request of a complete group with rate, currency, discount, money and reason."""
+        def build():
+            charged, stages = price_requests(self.requests, self.checked, self.t, self.params)
+            self.stages.update(stages)
+            return charged
+        if "charged" not in self._memo:
+            self._once("charged", build)
+        return self._memo["charged"]
+
+    def stage(self, name: str) -> DataFrame:
+        """One named pricing stage (rates, currencies, discounts) of this run."""
+        if name not in self.stages:
+            _, stages = price_requests(self.requests, self.checked, self.t, self.params)
+            for k, v in stages.items():
+                self.stages.setdefault(k, v)
+        return self.stages[name]
 
     @property
     def failures(self) -> DataFrame:
@@ -143,7 +187,7 @@ class PostingRun:
 
     @property
     def outcomes(self) -> DataFrame:
-        return outcomes(self.checked, self.requests, self.failures)
+        return self._once("outcomes", lambda: outcomes(self.checked, self.requests, self.failures))
 
     @property
     def all_or_nothing(self) -> DataFrame:
@@ -153,12 +197,15 @@ class PostingRun:
     @property
     def posted(self) -> DataFrame:
         """Priced requests of groups that post, numbered per case, with narratives."""
-        ok = self.failures.where(F.col("reason").isNull()).select("group_id")
-        lines = self.charged.join(ok, "group_id", "left_semi")
-        texts = with_narratives(self.checked.join(ok, "group_id", "left_semi"), summary=self.params.add_summary,
-                                override=self.params.comment_override, total_col="total_secs")
-        lines = lines.join(texts.select("group_id", "charge_narrative", "registration_narrative"), "group_id")
-        return L.budget_line_sequence(lines, self.existing_lines)
+        def build():
+            ok = self.failures.where(F.col("reason").isNull()).select("group_id")
+            lines = self.charged.join(ok, "group_id", "left_semi")
+            texts = with_narratives(self.checked.join(ok, "group_id", "left_semi"),
+                                    summary=self.params.add_summary, override=self.params.comment_override,
+                                    total_col="total_secs")
+            lines = lines.join(texts.select("group_id", "charge_narrative", "registration_narrative"), "group_id")
+            return L.budget_line_sequence(lines, self.existing_lines)
+        return self._once("posted", build)
 
     @property
     def budget_lines(self) -> DataFrame:
@@ -175,23 +222,11 @@ class PostingRun:
     def budget_header(self, prior: DataFrame) -> DataFrame:
         return L.budget_header_upsert(prior, self.posted, self.params)
 
-    def materialized(self) -> PostingRun:
-        """The same run with its per-group and per-request tables checkpointed once."""
-        checked = self.checked.checkpoint(eager=True)
-        requests = self.requests.checkpoint(eager=True)
-        charged = self.charged.checkpoint(eager=True)
-        return replace(self, checked=checked, requests=requests, charged=charged)
-
 
 def plan_posting(t: BillingTables, params: PostingParams = PostingParams(),
-                 existing_lines: DataFrame | None = None) -> PostingRun:
-    """Build the posting plan over the tables ``t``; nothing runs until a sink is written."""
-    require_conformance(t.as_dict())
-    facts = I.group_facts(I.distinct_groups(t.time_groups), params)
-    checked = I.with_intake_reason(I.with_login(facts, t.persons))
-    requests = I.posting_requests(checked, t.cases)
-    charged, stages = price_requests(requests, checked, t, params)
-    return PostingRun(params, checked, requests, charged, stages, existing_lines)
+                 existing_lines: DataFrame | None = None, stash=lazy) -> PostingRun:
+    """Build the posting run over the tables ``t``; nothing runs until a table is needed."""
+    return PostingRun(t, params, existing_lines, stash)
 
 
 def write_posting(run: PostingRun, out_dir: str, prior_header: DataFrame | None = None,
@@ -201,21 +236,19 @@ def write_posting(run: PostingRun, out_dir: str, prior_header: DataFrame | None
     Rejected (permanent) and retryable (transient) groups go to tables of
     their own. A header upsert is written to a new folder, never over its input.
     """
-    run = run.materialized()
-    outs = run.outcomes.checkpoint(eager=True)
+    outs = run.outcomes
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
              ("outcomes", "budget_line", "time_registration", "tag_delete", "rejected", "retry_queue",
               "budget_header")}
     outs.write.mode(mode).parquet(paths["outcomes"])
-    posted = run.posted.checkpoint(eager=True)
-    L.budget_lines(posted, run.params).write.mode(mode).parquet(paths["budget_line"])
-    L.time_registrations(posted, run.params).write.mode(mode).parquet(paths["time_registration"])
+    run.budget_lines.write.mode(mode).parquet(paths["budget_line"])
+    run.time_registrations.write.mode(mode).parquet(paths["time_registration"])
     run.tag_deletes.write.mode(mode).parquet(paths["tag_delete"])
     outs.where(F.col("status") == PERMANENT).write.mode(mode).parquet(paths["rejected"])
     (outs.where(F.col("status") == TRANSIENT).join(run.failures.select("group_id", "failing_tag_pos"), "group_id")
      .write.mode(mode).parquet(paths["retry_queue"]))
     if prior_header is not None:
-        L.budget_header_upsert(prior_header, posted, run.params).write.mode(mode).parquet(paths["budget_header"])
+        run.budget_header(prior_header).write.mode(mode).parquet(paths["budget_header"])
     else:
         paths.pop("budget_header")
     return paths

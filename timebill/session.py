@@ -17,6 +17,7 @@ def build_session(master: str | None = None, app_name: str = "timebill",
         builder = builder.master(master)
     builder = (
         builder.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -47,3 +48,27 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+class Stash:
+    """Writes intermediate tables once to the shared folder and reads them back.
+
+    A posting run feeds several sinks from the same per-group and
+    per-request tables. Writing them once cuts the lineage (a lost
+    executor re-reads the files instead of recomputing every upstream
+    join) and keeps each sink's plan small.
+    """
+
+    def __init__(self, spark: SparkSession, label: str = "stash"):
+        self.spark = spark
+        self.base = new_run_dir(spark, label)
+
+    def __call__(self, df, name: str):
+        path = f"{self.base}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+
+def lazy(df, name: str):
+    """A stash that keeps the plan as it is (for tests and single outputs)."""
+    return df
