@@ -9,6 +9,7 @@ from timebill.config import PostingParams
 from timebill.functions.positions import numbered_within
 from timebill.operators.rates import as_of_col
 
+
 def arrival_order():
     """Arrival order of postings: first delivery time, then group id, then tag position."""
     return [F.col("first_posted_at").asc(), F.col("group_id").asc(), F.col("tag_pos").asc()]
@@ -33,8 +34,8 @@ def _money(col: str, dtype: str = "decimal(14,2)"):
     return F.round(F.col(col), 2).try_cast(dtype)
 
 
-def budget_lines(lines: DataFrame, params: PostingParams) -> DataFrame:
-    """The 27 budget-line columns from priced, numbered requests."""
+def budget_lines(lines: DataFrame, params: PostingParams, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 27 budget-line columns from priced, numbered requests, plus the ``keep`` columns."""
     as_of = as_of_col(params)
     level2 = F.col("rate_level") == 2
     effective = _money("_effective_rate")
@@ -66,6 +67,7 @@ def budget_lines(lines: DataFrame, params: PostingParams) -> DataFrame:
         F.when(level2, F.col("currency_id")).alias("p_l_org_currency_id"),
         F.col("activity_date").cast("timestamp_ntz").alias("external_invoice_date"),
         F.lit(params.charge_type_id).cast("int").alias("chargeing_type_id"),
+        *keep,
     )
 
 

@@ -252,3 +252,33 @@ def write_posting(run: PostingRun, out_dir: str, prior_header: DataFrame | None
     else:
         paths.pop("budget_header")
     return paths
+
+
+# ---------------------------------------------------------------- jobs over a folder of tables
+
+def posting_run(spark, sf_dir: str, params: PostingParams = PostingParams()) -> PostingRun:
+    """A posting run over a folder of tables, stashing its shared tables in the shared folder."""
+    from timebill.session import Stash
+    from timebill.sources.tables import load_tables
+    return PostingRun(load_tables(spark, sf_dir), params, stash=Stash(spark, "posting"))
+
+
+def post_time(spark, sf_dir: str) -> DataFrame:
+    """One outcome per distinct group: status, reason and a message naming the offending value."""
+    return posting_run(spark, sf_dir).outcomes.select(*OUTCOME_COLUMNS)
+
+
+def budget_line_append(spark, sf_dir: str) -> DataFrame:
+    """The budget lines written for the groups that post."""
+    return posting_run(spark, sf_dir).budget_lines
+
+
+def time_registration_append(spark, sf_dir: str) -> DataFrame:
+    """The time registrations written with the budget lines, one each."""
+    return posting_run(spark, sf_dir).time_registrations
+
+
+def budget_line_sequence(spark, sf_dir: str) -> DataFrame:
+    """Sequence numbers per case of the posted requests, in arrival order, from an empty ledger."""
+    return posting_run(spark, sf_dir).posted.select("group_id", F.col("tag_pos").cast("int"), "case_id",
+                                                     "b_l_seq_number")
