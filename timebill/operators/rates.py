@@ -267,7 +267,7 @@ def rate_cascade(requests: DataFrame, wc_rate: DataFrame, pl_rate: DataFrame, p_
                 .when((F.col("rate_level") == 4) & F.col("_has3"), F.col("_c3")))
     return out.select(*REQUEST, rate.cast("decimal(15,2)").alias("rate"), F.col("rate_level").cast("int"),
                       currency.alias("rate_currency"),
-                      ((F.col("rate_level") == 2) & F.col("_r2").isNull()).alias("null_price"))
+                      F.coalesce((F.col("rate_level") == 2) & F.col("_r2").isNull(), F.lit(False)).alias("null_price"))
 
 
 def rate_stages(requests: DataFrame, t, params: PostingParams) -> dict[str, DataFrame]:

@@ -38,4 +38,17 @@ ORACLE_SQL = {
     "case_currency": P.CASE_CURRENCY_SQL,
     "system_currency": P.SYSTEM_CURRENCY_SQL,
     "discount_priority": P.DISCOUNT_PRIORITY_SQL,
+    "case_price_view": P.CASE_PRICE_VIEW_SQL,
+    "best_category_level": P.BEST_CATEGORY_LEVEL_SQL,
+    "price_candidates": P.PRICE_CANDIDATES_SQL,
+    "prefer_login_prices": P.PREFER_LOGIN_PRICES_SQL,
+    "prefer_actor_prices": P.PREFER_ACTOR_PRICES_SQL,
+    "price_list_rate": P.PRICE_LIST_RATE_SQL,
+    "person_rate": P.PERSON_RATE_SQL,
+    "rate_cascade": P.RATE_CASCADE_SQL,
+    "currency_cascade": P.CURRENCY_CASCADE_SQL,
+    "discount_candidates": P.DISCOUNT_CANDIDATES_SQL,
+    "discount_case_match": P.DISCOUNT_CASE_MATCH_SQL,
+    "top_priority_discounts": P.TOP_PRIORITY_DISCOUNTS_SQL,
+    "discount_tier": P.DISCOUNT_TIER_SQL,
 }
