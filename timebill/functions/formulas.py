@@ -18,11 +18,13 @@ plan is built.
 from __future__ import annotations
 
 import ast
-import functools
 import re
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,6 @@ _TOKEN = re.compile(r"\s*(?:(?P<num>\d+(?:[.,]\d*)?|[.,]\d+)|(?P<fn>abs|sqrt|flo
 _COMMENT_MARKS = ("--", "/*", "*/", "//")
 
 
-@functools.lru_cache(maxsize=4096)
 def compile_formula(text: str | None) -> ast.expr | None:
     """The checked syntax tree of a formula over ``g``, or None when it is invalid."""
     if text is None or not text.strip() or any(m in text for m in _COMMENT_MARKS):
@@ -123,6 +124,9 @@ def evaluate_batch(formula: pd.Series, gross: pd.Series) -> pd.Series:
     return pd.Series(out, index=formula.index)
 
 
+# Ship this module's code with the UDF, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _formula_udf = F.pandas_udf(evaluate_batch, T.DoubleType())
 
 

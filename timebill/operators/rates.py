@@ -103,6 +103,32 @@ def best_category_level(view: DataFrame) -> DataFrame:
             .drop("_has_null", "_best"))
 
 
+def best_level_view(pairs: DataFrame, case_cats: DataFrame, price_entries: DataFrame,
+                    params: PostingParams) -> DataFrame:
+    """``best_category_level`` of ``case_price_view`` without building the whole view.
+
+    The level ranking only needs to know which (category, work code)
+    pairs have a non-diary price in force; that set is small (categories
+    x codes), so the best level per (case, code) is found on it first and
+    only the prices of the winning categories are joined and grouped.
+    """
+    in_force = price_entries.where(F.col("validate_from_diary").isNull()
+                                   & (F.col("price_change_date") <= as_of_col(params)))
+    priced_cats = in_force.select(F.col("category_id").alias("case_category_id"),
+                                  F.col("work_code_id").alias("work_code")).distinct()
+    wanted = pairs.select("case_id", "work_code").distinct().join(case_cats, "case_id")
+    reachable = wanted.join(priced_cats, ["case_category_id", "work_code"])
+    w = Window.partitionBy("case_id", "work_code")
+    level = F.col("case_category_level")
+    best = (reachable.withColumn("_has_null", F.max(level.isNull()).over(w))
+            .withColumn("_best", F.min(level).over(w))
+            .where(F.when(F.col("_has_null"), level.isNull()).otherwise(level == F.col("_best")))
+            .drop("_has_null", "_best"))
+    joined = best.join(in_force, (best["case_category_id"] == in_force["category_id"])
+                       & (best["work_code"] == in_force["work_code_id"]))
+    return joined.groupBy(*VIEW_KEYS).agg(F.max("price_change_date").alias("price_change_date"))
+
+
 def case_price_lists(cases: DataFrame, case_roles: DataFrame, actors: DataFrame, price_lists: DataFrame,
                      params: PostingParams) -> DataFrame:
     """Each case's paying actor (0 when none), its own price list and the default list."""
@@ -193,7 +219,7 @@ def price_list_stages(requests: DataFrame, cases: DataFrame, case_roles: DataFra
     reqs = requests.select(*REQUEST).distinct()
     cats = case_categories(cases, case_types, categories)
     view = case_price_view(reqs, cats, price_entries, params)
-    best = best_category_level(view)
+    best = best_level_view(reqs, cats, price_entries, params)
     lists = case_price_lists(cases, case_roles, actors, price_lists, params)
     cands = price_candidates(reqs, lists, best, price_entries, params)
     by_login = prefer_login_prices(cands)
