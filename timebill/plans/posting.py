@@ -62,8 +62,12 @@ def _overflow() -> Column:
 
 
 def price_requests(requests: DataFrame, checked: DataFrame, t: BillingTables,
-                   params: PostingParams) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Rate, currency, discount and money of every request of a group whose tags all matched."""
+                   params: PostingParams, stash=lazy) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Rate, currency, discount and money of every request of a group whose tags all matched.
+
+    The per-request rates and the priced requests each feed two later
+    steps, so ``stash`` keeps them once.
+    """
     complete = I.complete_requests(requests)
     triples = complete.select(*R.REQUEST).distinct()
     stages = R.rate_stages(triples, t, params)
@@ -74,10 +78,8 @@ def price_requests(requests: DataFrame, checked: DataFrame, t: BillingTables,
     stages.update(D.discount_stages(triples, t.cases, t.case_roles, t.discount_rules, params))
     hours = checked.select("group_id", "first_posted_at", "worked_secs", "worked_hours", "chargeable_secs",
                            "chargeable_hours", "activity_date")
-    priced = (complete.join(hours, "group_id")
-              .join(stages["rate_cascade"], R.REQUEST, "left")
-              .join(stages["currency_cascade"], R.REQUEST, "left"))
-    priced = D.with_gross(priced)
+    rates = stash(stages["rate_cascade"].join(stages["currency_cascade"], R.REQUEST, "left"), "request_rates")
+    priced = stash(D.with_gross(complete.join(hours, "group_id").join(rates, R.REQUEST, "left")), "priced")
     stages["discount_tier"] = D.discount_tier(priced, stages["top_priority_discounts"])
     charged = D.charge_metrics(D.total_charge(priced, stages["discount_tier"]))
     charged = charged.withColumn("_overflow", _overflow()).withColumn("request_reason", _request_reason())
@@ -166,7 +168,7 @@ class PostingRun:
     def charged(self) -> DataFrame:
         """Every request of a complete group with rate, currency, discount, money and reason."""
         def build():
-            charged, stages = price_requests(self.requests, self.checked, self.t, self.params)
+            charged, stages = price_requests(self.requests, self.checked, self.t, self.params, self._stash)
             self.stages.update(stages)
             return charged
         if "charged" not in self._memo:
