@@ -232,7 +232,7 @@ def plan_posting(t: BillingTables, params: PostingParams = PostingParams(),
 
 
 def write_posting(run: PostingRun, out_dir: str, prior_header: DataFrame | None = None,
-                  mode: str = "overwrite") -> dict[str, str]:
+                  mode: str = "errorifexists") -> dict[str, str]:
     """Write every sink of a run under ``out_dir``; returns the table paths.
 
     Rejected (permanent) and retryable (transient) groups go to tables of

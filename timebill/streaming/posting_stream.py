@@ -6,9 +6,11 @@ inside ``foreachBatch``. Progress is checkpointed, so a restart resumes
 after the last committed batch.
 
 A batch may run twice (a restart before its commit). Every output of
-batch N is written to its own ``batch_id=N`` folder with overwrite, and
-each batch reads only the outputs of earlier batches, so a replay
-rewrites the same rows and no line or sequence number is duplicated.
+batch N goes to its own ``batch_id=N`` folder, and each batch reads only
+the outputs of earlier batches. A replay would therefore write exactly
+the same rows, so a table whose folder is already committed is left as
+it is: no line or sequence number is written twice, and nothing is
+deleted.
 Copies of groups that already posted are dropped; copies of groups that
 failed are posted again, which retries transient failures. There is no
 watermark: late time is billed like any other, at the run's fixed
@@ -45,6 +47,18 @@ class StreamLayout:
         return f"{self.table(name)}/batch_id={batch_id}"
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write a batch's table unless a committed copy is already there."""
+    if not _committed(spark, path):
+        df.write.parquet(path)
+
+
 def _earlier(spark: SparkSession, layout: StreamLayout, name: str, batch_id: int) -> DataFrame | None:
     """Rows an output table holds from batches before ``batch_id``; None before the first batch."""
     jvm = spark.sparkContext._jvm
@@ -62,7 +76,7 @@ def _earlier(spark: SparkSession, layout: StreamLayout, name: str, batch_id: int
 
 def post_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: BillingTables,
                layout: StreamLayout, params: PostingParams, prior_header: DataFrame | None = None) -> None:
-    """Post one micro-batch and overwrite its output folders."""
+    """Post one micro-batch into its own output folders."""
     earlier_outcomes = _earlier(spark, layout, "outcomes", batch_id)
     if earlier_outcomes is not None:
         latest = Window.partitionBy("group_id").orderBy(F.col("batch_id").desc())
@@ -80,15 +94,15 @@ def post_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: Bil
     t = BillingTables(**{**tables.as_dict(), "time_groups": batch})
     run = PostingRun(t, params, existing_lines=earlier_lines, stash=Stash(spark, f"stream-batch-{batch_id}"))
     outcomes = run.outcomes.select(*OUTCOME_COLUMNS)
-    outcomes.write.mode("overwrite").parquet(layout.batch("outcomes", batch_id))
-    run.budget_lines.write.mode("overwrite").parquet(layout.batch("budget_line", batch_id))
-    run.time_registrations.write.mode("overwrite").parquet(layout.batch("time_registration", batch_id))
-    run.tag_deletes.write.mode("overwrite").parquet(layout.batch("tag_delete", batch_id))
-    (outcomes.where(F.col("status") == "TRANSIENT_FAILURE")
-     .join(run.failures.select("group_id", "failing_tag_pos"), "group_id", "left")
-     .write.mode("overwrite").parquet(layout.batch("retry_queue", batch_id)))
+    _write_once(spark, outcomes, layout.batch("outcomes", batch_id))
+    _write_once(spark, run.budget_lines, layout.batch("budget_line", batch_id))
+    _write_once(spark, run.time_registrations, layout.batch("time_registration", batch_id))
+    _write_once(spark, run.tag_deletes, layout.batch("tag_delete", batch_id))
+    _write_once(spark, outcomes.where(F.col("status") == "TRANSIENT_FAILURE")
+                .join(run.failures.select("group_id", "failing_tag_pos"), "group_id", "left"),
+                layout.batch("retry_queue", batch_id))
     if header is not None:
-        run.budget_header(header).write.mode("overwrite").parquet(layout.batch("budget_header", batch_id))
+        _write_once(spark, run.budget_header(header), layout.batch("budget_header", batch_id))
 
 
 def start_posting_stream(spark: SparkSession, source_dir: str, tables: BillingTables, layout: StreamLayout,
