@@ -74,7 +74,9 @@ def fee_earner_hours_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 def posting_outcome_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups per UTC day of first arrival, status and reason."""
     run = posting_run(spark, sf_dir)
-    days = run.checked.select("group_id", F.to_date("first_posted_at").alias("day"))
+    # The UTC calendar day, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("first_posted_at") / 86400).cast("int"))
+    days = run.checked.select("group_id", utc_day.alias("day"))
     return (run.outcomes.join(days, "group_id")
             .groupBy("day", "status", "reason").agg(F.count(F.lit(1)).alias("groups")))
 

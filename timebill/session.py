@@ -22,6 +22,11 @@ def build_session(master: str | None = None, app_name: str = "timebill",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # One case or fee earner may hold a third of all postings: split a
+        # join partition once it is 4x the median and over 256 MB.
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "4")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if shuffle_partitions:
