@@ -104,7 +104,8 @@ class ContentWeights:
         for i, piece in enumerate(pieces):
             if total <= 0:
                 total, start = 0.0, i
-            total += self.score(piece) if not piece.aside or piece.text is None else 0.0
+            # What is left out anyway neither helps nor hinders a run.
+            total += 0.0 if piece.aside else self.score(piece)
             if total > best:
                 best, best_run = total, (start, i + 1)
         blocks: dict[int, list[str]] = {}
@@ -128,8 +129,9 @@ def learn_content_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWei
                 pieces = list(pieces_of(page.as_py()))
                 if any(piece.main for piece in pieces):
                     for piece in pieces:
-                        inside = piece.main and not piece.aside
-                        seen[piece.kind, piece.text is not None, inside] += 1 if piece.text is None else len(piece.text.split())
+                        if piece.main and piece.aside:
+                            continue  # comments and adverts within the marked text say nothing about either side
+                        seen[piece.kind, piece.text is not None, piece.main] += 1 if piece.text is None else len(piece.text.split())
         kinds = sorted({key[:2] for key in seen})
         yield pa.RecordBatch.from_arrays(
             [pa.array([k for k, _ in kinds], pa.string()), pa.array([w for _, w in kinds], pa.bool_()),
