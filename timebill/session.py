@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -35,24 +35,24 @@ def build_session(master: str | None = None, app_name: str = "timebill",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, as ``spark.checkpoint.dir`` names it.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none
-    (a local run) is a fresh private folder made and registered.
+    A local session without that setting gets a fresh private folder. On a cluster every machine would write to its
+    own disk, so there the setting is required.
     """
     found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
-        found = tempfile.mkdtemp(prefix="timebill-")
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
+        found = f"file:{tempfile.mkdtemp(prefix='timebill-')}"
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A folder of its own for one run, under the shared checkpoint folder."""
-    path = f"{shared_dir(spark)}/timebill/{label}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a folder of its own for one run, under the shared checkpoint folder. Spark's writers make it."""
+    return f"{shared_dir(spark)}/timebill/{label}/{uuid.uuid4().hex}"
 
 
 class Stash:
@@ -67,9 +67,11 @@ class Stash:
     def __init__(self, spark: SparkSession, label: str = "stash"):
         self.spark = spark
         self.base = new_run_dir(spark, label)
+        self.count = 0
 
     def __call__(self, df, name: str):
-        path = f"{self.base}/{name}"
+        self.count += 1
+        path = f"{self.base}/{self.count}-{name}"
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
