@@ -20,6 +20,8 @@ from timebill.session import Stash
 #: Token ids are the bytes of UTF-8. These two never occur in it: end of a document, and filling after it.
 END, FILL = 0xFF, 0xFE
 ROUNDS = 6
+#: Neighbouring shards that one task writes.
+SHARDS_TOGETHER = 16
 
 
 def feistel_slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -114,7 +116,9 @@ def training_shards(docs: DataFrame, stash: Stash, key: int = 0, length: int = 1
             yield packed()
 
     sequences = placed.mapInArrow(cut, "shard bigint, slot bigint, doc_id bigint, piece int, tokens binary")
-    return sequences.repartitionByRange("shard").sortWithinPartitions("slot").mapInArrow(
+    # Slots are dense, so the ranges are known without sampling the data, and all but the last are equally large.
+    ranges = max(1, -(-total // (per_shard * SHARDS_TOGETHER)))
+    return sequences.repartitionById(ranges, (F.col("shard") / SHARDS_TOGETHER).cast("int")).sortWithinPartitions("slot").mapInArrow(
         pack, "shard bigint, first_slot bigint, n_sequences int, doc_ids array<bigint>, pieces array<int>, data binary")
 
 
