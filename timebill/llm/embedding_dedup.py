@@ -88,13 +88,16 @@ def unit_rows(column: pa.Array) -> np.ndarray:
 
 
 def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95, trees: int = 4, leaf_rows: int = 256,
-                 spill: float = 0.025, max_sample: int = 20_000, block_rows: int = 1024, seed: int = 17) -> DataFrame:
+                 spill: float = 0.3, max_sample: int = 20_000, block_rows: int = 1024, seed: int = 17) -> DataFrame:
     """vec_id, n_links, component_id and kept of every vector.
 
     Vectors link if their cosine is at least ``similarity``. n_links counts the other vectors linked directly,
     component_id is the smallest vec_id that can be reached, and kept marks the vector that stands for its component.
     Vectors that are null, empty, zero, or hold null or non-finite components link with nothing. So do vectors of
     another length than most have. Equal vectors count once in the comparison and with all their rows in n_links.
+
+    ``spill`` widens every split, in units of the spread that a split direction shows between two vectors that are
+    just similar enough. More spill or more trees find more of the links that lie close to the threshold.
     """
     vectors = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -109,7 +112,8 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "distinct-vectors")
     total = distinct.count()
     sample = thinned(distinct.select("rep", "vector"), "rep", max_sample, total).toArrow().sort_by("rep")
-    forest = Forest.fit(unit_rows(sample["vector"].combine_chunks()), total, trees, leaf_rows, spill, seed)
+    spread = float(np.sqrt((2 - 2 * similarity) / widths["width"]))
+    forest = Forest.fit(unit_rows(sample["vector"].combine_chunks()), total, trees, leaf_rows, spill * spread, seed)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
