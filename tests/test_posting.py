@@ -1,15 +1,18 @@
 """Invariants of a posting run, and the stream against the batch job."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from timebill.plans.posting import OUTCOME_COLUMNS, PostingRun
+from timebill.plans.posting import HEADER_SCHEMA, OUTCOME_COLUMNS, PostingRun, post_onto_ledger
 from timebill.session import Stash
+from timebill.sources.conformance import SchemaMismatch
+from timebill.sources.schemas import TABLES
 from timebill.sources.tables import load_tables
-from timebill.streaming.posting_stream import (StreamLayout, final_outcomes, final_table, post_batch,
+from timebill.streaming.posting_stream import (StreamLayout, final_header, final_outcomes, final_table, post_batch,
                                                start_posting_stream)
 
 LINE_KEY = ["case_id", "b_l_seq_number"]
@@ -98,3 +101,39 @@ def test_stream_equals_batch_with_restart_and_replay(spark, sf_small, run):
     assert run.outcomes.select(*OUTCOME_COLUMNS).exceptAll(outcomes).count() == 0
     assert after_df.exceptAll(run.budget_lines).count() == 0
     assert run.budget_lines.exceptAll(after_df).count() == 0
+
+
+def test_posting_onto_a_ledger_carries_on_its_numbers(spark, sf_small, run):
+    old = spark.read.parquet(f"{sf_small}/budget_lines.parquet")
+    tables = load_tables(spark, sf_small)
+    split = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    ledger = post_onto_ledger(tables, old, split, Stash(spark, "test-ledger"))
+    assert ledger.where("group_id is null").count() == old.count()
+    tops = {r[0]: r[1] for r in old.groupBy("case_id").agg(F.max("b_l_seq_number")).collect()}
+    want = {(r.group_id, r.tag_pos): tops.get(r.case_id, 0) + r.b_l_seq_number for r in run.posted.collect()}
+    assert {(r.group_id, r.tag_pos): r.b_l_seq_number for r in ledger.where("group_id is not null").collect()} == want
+
+
+def test_missing_column_stops_posting_before_anything_is_written(spark, sf_small, tmp_path):
+    for table in TABLES:
+        source = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        (source.drop("case_number") if table == "cases" else source).write.parquet(str(tmp_path / f"{table}.parquet"))
+    with pytest.raises(SchemaMismatch, match=r"cases\.case_number"):
+        load_tables(spark, str(tmp_path))
+
+
+def test_stream_passes_over_a_half_written_batch(spark, sf_small, tmp_path, run):
+    for table in TABLES:
+        parts = 3 if table == "time_groups" else 1
+        spark.read.parquet(f"{sf_small}/{table}.parquet").repartition(parts).write.parquet(str(tmp_path / f"{table}.parquet"))
+    layout = StreamLayout(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    # Made up for the test: what a crash in the middle of a write leaves, a part file and no end mark.
+    torn = tmp_path / "out" / "budget_line" / "batch_id=0" / "attempt=0"
+    torn.mkdir(parents=True)
+    (torn / "part-0.parquet").write_bytes(b"PAR1 torn")
+    query = start_posting_stream(spark, str(tmp_path / "time_groups.parquet"), load_tables(spark, str(tmp_path)), layout)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert final_table(spark, layout, "budget_line").count() == run.budget_lines.count()
+    header = run.budget_header(spark.createDataFrame([], HEADER_SCHEMA))
+    assert _rows(final_header(spark, layout)) == _rows(header)

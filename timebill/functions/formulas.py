@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import ast
 import re
-
 import sys
+from contextlib import suppress
 
 import numpy as np
 import pandas as pd
@@ -56,9 +56,9 @@ def compile_formula(text: str | None) -> ast.expr | None:
             out.append(m.group("fn") or m.group("op"))
     try:
         tree = ast.parse(" ".join(out), mode="eval").body
+        return tree if _allowed(tree) else None
     except (SyntaxError, ValueError, RecursionError, MemoryError):
         return None
-    return tree if _allowed(tree) else None
 
 
 _BINOPS = (ast.Add, ast.Sub, ast.Mult, ast.Div, ast.Mod)
@@ -70,7 +70,7 @@ def _allowed(node: ast.AST) -> bool:
     if isinstance(node, ast.Name):
         return node.id == "g"
     if isinstance(node, ast.UnaryOp):
-        return isinstance(node.op, (ast.USub, ast.UAdd)) and _allowed(node.operand)
+        return isinstance(node.op, ast.USub) and _allowed(node.operand)
     if isinstance(node, ast.BinOp):
         return isinstance(node.op, _BINOPS) and _allowed(node.left) and _allowed(node.right)
     if isinstance(node, ast.Call):
@@ -93,7 +93,7 @@ def _eval(node: ast.expr, g: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return g, ~np.isnan(g)
     if isinstance(node, ast.UnaryOp):
         v, ok = _eval(node.operand, g)
-        return (-v if isinstance(node.op, ast.USub) else v), ok
+        return -v, ok
     if isinstance(node, ast.Call):
         v, ok = _eval(node.args[0], g)
         return FUNCTIONS[node.func.id](v), ok
@@ -120,7 +120,8 @@ def evaluate_batch(formula: pd.Series, gross: pd.Series) -> pd.Series:
     for text, idx in formula.groupby(formula, dropna=True, sort=False).indices.items():
         tree = compile_formula(text)
         if tree is not None:
-            out[idx] = evaluate(tree, g[idx])
+            with suppress(RecursionError):  # too deep to evaluate: not valid, like any other bad formula
+                out[idx] = evaluate(tree, g[idx])
     return pd.Series(out, index=formula.index)
 
 

@@ -8,9 +8,10 @@ arrival); rows are numbered per (key, bucket), and each bucket's offset
 is the running count of the earlier buckets of its key, computed on the
 small table of bucket counts.
 
-``global_position`` gives a 1-based position over a whole table in sort
-order: a range-partitioned sort, the index inside each partition, and a
-running count over the (few) partition sizes.
+``position_by_id`` gives a 1-based position over a whole table in the order
+of a unique id. Ids fall into buckets of equal width, so a bucket holds a
+bounded number of rows, and its offset is the running count of the buckets
+before it.
 """
 
 from __future__ import annotations
@@ -32,16 +33,13 @@ def numbered_within(df: DataFrame, key: str, order: list[Column], bucket: Column
             .drop("_bucket", "_rn", "_off"))
 
 
-def global_position(df: DataFrame, order: list[Column], out: str = "pos") -> DataFrame:
-    """Add a 1-based position ``out`` over all rows in ``order`` (which should be unique)."""
-    ranked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()))
-    # monotonically_increasing_id puts the partition id in the upper 31 bits.
-    ranked = ranked.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (ranked.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, (F.col("_off") + F.col("_local") + 1).cast("bigint"))
-            .drop("_pid", "_local", "_off"))
+def position_by_id(df: DataFrame, key: str, out: str = "pos", width: int = 100_000) -> DataFrame:
+    """Add a 1-based position ``out`` over all rows in the order of ``key``, a unique whole number."""
+    bucketed = df.withColumn("_bucket", F.floor(F.col(key) / width))
+    numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (numbered.join(offsets, "_bucket")
+            .withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint"))
+            .drop("_bucket", "_rn", "_off"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from timebill.config import PostingParams
 from timebill.operators import intake as I
 from timebill.operators import narratives as N
+from timebill.session import Stash
 from timebill.sources.tables import read_table
 
 PARAMS = PostingParams()
@@ -86,8 +87,8 @@ def unknown_tag_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tag_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct tag names used by valid groups that match no case: the delete feed."""
-    return I.tag_delete(posting_requests(spark, sf_dir))
+    """Distinct tag names used by valid groups that match no case, published as the delete feed."""
+    return Stash(spark, "tag-deletes")(I.tag_delete(posting_requests(spark, sf_dir)), "feed")
 
 
 def rate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:

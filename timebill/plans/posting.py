@@ -9,6 +9,9 @@ checkpointed once so the sinks do not recompute them.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,8 @@ from timebill.operators import ledger as L
 from timebill.operators import rates as R
 from timebill.operators.narratives import with_narratives
 from timebill.sources.conformance import require_conformance
-from timebill.session import lazy
-from timebill.sources.tables import BillingTables
+from timebill.session import Stash, lazy, new_run_dir
+from timebill.sources.tables import BillingTables, load_tables
 
 SUCCESS, PERMANENT, TRANSIENT = "SUCCESS", "PERMANENT_FAILURE", "TRANSIENT_FAILURE"
 NULL_PRICE, AMBIGUOUS_PAYER, NO_CURRENCY, NO_RATE, BAD_DISCOUNT, OVERFLOW = (
@@ -225,34 +228,31 @@ class PostingRun:
         return L.budget_header_upsert(prior, self.posted, self.params)
 
 
-def plan_posting(t: BillingTables, params: PostingParams = PostingParams(),
-                 existing_lines: DataFrame | None = None, stash=lazy) -> PostingRun:
-    """Build the posting run over the tables ``t``; nothing runs until a table is needed."""
-    return PostingRun(t, params, existing_lines, stash)
+HEADER_SCHEMA = "case_id bigint, budget_edit_date timestamp_ntz"
 
 
-def write_posting(run: PostingRun, out_dir: str, prior_header: DataFrame | None = None,
-                  mode: str = "errorifexists") -> dict[str, str]:
-    """Write every sink of a run under ``out_dir``; returns the table paths.
+def write_posting(run: PostingRun, out_dir: str, prior_header: DataFrame | None = None) -> dict[str, str]:
+    """Write every sink of a run under ``out_dir``, a new folder; returns the table paths.
 
     Rejected (permanent) and retryable (transient) groups go to tables of
-    their own. A header upsert is written to a new folder, never over its input.
+    their own. The budget header starts from ``prior_header``, or from none.
     """
     outs = run.outcomes
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
-             ("outcomes", "budget_line", "time_registration", "tag_delete", "rejected", "retry_queue",
-              "budget_header")}
-    outs.write.mode(mode).parquet(paths["outcomes"])
-    run.budget_lines.write.mode(mode).parquet(paths["budget_line"])
-    run.time_registrations.write.mode(mode).parquet(paths["time_registration"])
-    run.tag_deletes.write.mode(mode).parquet(paths["tag_delete"])
-    outs.where(F.col("status") == PERMANENT).write.mode(mode).parquet(paths["rejected"])
-    (outs.where(F.col("status") == TRANSIENT).join(run.failures.select("group_id", "failing_tag_pos"), "group_id")
-     .write.mode(mode).parquet(paths["retry_queue"]))
-    if prior_header is not None:
-        run.budget_header(prior_header).write.mode(mode).parquet(paths["budget_header"])
-    else:
-        paths.pop("budget_header")
+    if prior_header is None:
+        prior_header = outs.sparkSession.createDataFrame([], HEADER_SCHEMA)
+    retry = outs.where(F.col("status") == TRANSIENT).join(run.failures.select("group_id", "failing_tag_pos"), "group_id")
+    sinks = {
+        "budget_line": run.budget_lines,
+        "time_registration": run.time_registrations,
+        "budget_header": run.budget_header(prior_header),
+        "tag_delete": run.tag_deletes,
+        "rejected": outs.where(F.col("status") == PERMANENT),
+        "retry_queue": retry,
+        "outcomes": outs,
+    }
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in sinks}
+    for name, table in sinks.items():
+        table.write.parquet(paths[name])
     return paths
 
 
@@ -260,27 +260,62 @@ def write_posting(run: PostingRun, out_dir: str, prior_header: DataFrame | None
 
 def posting_run(spark, sf_dir: str, params: PostingParams = PostingParams()) -> PostingRun:
     """A posting run over a folder of tables, stashing its shared tables in the shared folder."""
-    from timebill.session import Stash
-    from timebill.sources.tables import load_tables
     return PostingRun(load_tables(spark, sf_dir), params, stash=Stash(spark, "posting"))
 
 
 def post_time(spark, sf_dir: str) -> DataFrame:
-    """One outcome per distinct group: status, reason and a message naming the offending value."""
-    return posting_run(spark, sf_dir).outcomes.select(*OUTCOME_COLUMNS)
+    """Post all time and write every ledger to a new run folder.
+
+    Returns the written outcomes: per distinct group its status, reason and a message naming the offending value.
+    """
+    paths = write_posting(posting_run(spark, sf_dir), new_run_dir(spark, "posted"))
+    return spark.read.parquet(paths["outcomes"]).select(*OUTCOME_COLUMNS)
 
 
 def budget_line_append(spark, sf_dir: str) -> DataFrame:
-    """The budget lines written for the groups that post."""
-    return posting_run(spark, sf_dir).budget_lines
+    """The budget lines written for the groups that post, read back from their table."""
+    return Stash(spark, "posted")(posting_run(spark, sf_dir).budget_lines, "budget_line")
 
 
 def time_registration_append(spark, sf_dir: str) -> DataFrame:
-    """The time registrations written with the budget lines, one each."""
-    return posting_run(spark, sf_dir).time_registrations
+    """The time registrations written with the budget lines, one each, read back from their table."""
+    return Stash(spark, "posted")(posting_run(spark, sf_dir).time_registrations, "time_registration")
 
 
 def budget_line_sequence(spark, sf_dir: str) -> DataFrame:
     """Sequence numbers per case of the posted requests, in arrival order, from an empty ledger."""
     return posting_run(spark, sf_dir).posted.select("group_id", F.col("tag_pos").cast("int"), "case_id",
                                                      "b_l_seq_number")
+
+
+LEDGER_COLUMNS = ["group_id", "tag_pos", "case_id", "b_l_seq_number", "work_code_id", "b_l_amount", "currency_id"]
+
+
+def post_onto_ledger(t: BillingTables, ledger: DataFrame, split: dt.datetime, stash: Stash,
+                     params: PostingParams = PostingParams()) -> DataFrame:
+    """Post all time in two runs, each onto the ledger that it finds, and return the ledger afterwards.
+
+    Groups first delivered before ``split`` go first. Old lines stay as they are, with a NULL group and tag. New lines
+    carry on from each case's greatest number. ``split`` only decides what is posted when, not what comes out, as long
+    as it parts the groups by the time of their first delivery.
+    """
+    spark = ledger.sparkSession
+    ledger = ledger.select(F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("int").alias("tag_pos"),
+                           *LEDGER_COLUMNS[2:])
+    first = t.time_groups.groupBy("group_id").agg(F.min("posted_at").alias("_first"))
+    header = None
+    early = F.col("_first") < F.lit(split)
+    for turn in (early, ~early):
+        groups = t.time_groups.join(first.where(turn), "group_id", "left_semi")
+        run = PostingRun(replace(t, time_groups=groups), params, ledger.select("case_id", "b_l_seq_number"), stash)
+        header = spark.read.parquet(write_posting(run, new_run_dir(spark, "posted"), header)["budget_header"])
+        lines = L.budget_lines(run.posted, params, ("group_id", F.col("tag_pos").cast("int").alias("tag_pos")))
+        ledger = stash(ledger.unionByName(lines.select(*LEDGER_COLUMNS)), "ledger")
+    return ledger
+
+
+def ledger_continuation(spark, sf_dir: str) -> DataFrame:
+    """The ledger after all time was posted onto the charges it already held, in two runs parted at mid-2025."""
+    ledger = spark.read.parquet(f"{sf_dir.rstrip('/')}/budget_lines.parquet")
+    return post_onto_ledger(load_tables(spark, sf_dir), ledger, dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc),
+                            Stash(spark, "ledger"))

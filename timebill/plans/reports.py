@@ -16,9 +16,11 @@ from timebill.config import PostingParams
 from timebill.operators import ledger as L
 from timebill.operators import rates as R
 from timebill.plans.posting import TRANSIENT, PostingRun, posting_run
+from timebill.session import Stash
 
 PARAMS = PostingParams()
 LATE_AFTER_DAYS = 14
+DAY_MICROS = 86_400_000_000
 
 
 def _sum(col: str, dtype: str) -> F.Column:
@@ -84,15 +86,15 @@ def posting_outcome_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def late_time_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups posted more than 14 days after their first activity, with outcome and net billed."""
     run = posting_run(spark, sf_dir)
-    lag_secs = F.unix_timestamp("first_posted_at") - F.unix_timestamp("activity_start")
+    lag = F.unix_micros("first_posted_at") - F.unix_micros("activity_start")
     late = (run.checked.where(F.col("activity_start").isNotNull())
-            .select("group_id", "activity_start", "first_posted_at", lag_secs.alias("_lag"))
-            .where(F.col("_lag") > LATE_AFTER_DAYS * 86400))
+            .select("group_id", "activity_start", "first_posted_at", lag.alias("_lag"))
+            .where(F.col("_lag") > LATE_AFTER_DAYS * DAY_MICROS))
     net = _lines(run).groupBy("group_id").agg(F.sum("b_l_amount").alias("_net"))
     return (late.join(run.outcomes.select("group_id", "status", "reason"), "group_id")
             .join(net, "group_id", "left")
             .select("group_id", "activity_start", "first_posted_at",
-                    F.floor(F.col("_lag") / 86400).cast("int").alias("lag_days"), "status", "reason",
+                    F.floor(F.col("_lag") / DAY_MICROS).cast("int").alias("lag_days"), "status", "reason",
                     F.coalesce("_net", F.lit(0)).cast("decimal(24,2)").alias("net")))
 
 
@@ -104,12 +106,13 @@ def rate_level_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def transient_retry_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups that failed for reasons that may clear up, with their failing tag and delivery count."""
+    """Groups that failed for reasons that may clear up, with their failing tag and delivery count, kept as a table."""
     run = posting_run(spark, sf_dir)
     failed = run.outcomes.where(F.col("status") == TRANSIENT).select("group_id", "reason")
-    return (failed.join(run.failures.select("group_id", F.col("failing_tag_pos").cast("int")), "group_id", "left")
+    queue = (failed.join(run.failures.select("group_id", F.col("failing_tag_pos").cast("int")), "group_id", "left")
             .join(run.checked.select("group_id", "copies"), "group_id")
             .select("group_id", "reason", "failing_tag_pos", "copies"))
+    return Stash(spark, "retry-queue")(queue, "queue")
 
 
 def unbilled_time_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:

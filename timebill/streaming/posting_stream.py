@@ -19,13 +19,14 @@ watermark: late time is billed like any other, at the run's fixed
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timebill.config import PostingParams
-from timebill.plans.posting import OUTCOME_COLUMNS, PostingRun
+from timebill.plans.posting import HEADER_SCHEMA, OUTCOME_COLUMNS, PostingRun
 from timebill.session import Stash, new_run_dir
 from timebill.sources import schemas
 from timebill.sources.tables import BillingTables
@@ -47,49 +48,55 @@ class StreamLayout:
         return f"{self.table(name)}/batch_id={batch_id}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()) if fs.exists(folder) else []
+
+
+def _committed(spark: SparkSession, path: str) -> str | None:
+    """The attempt under a batch's folder that was written to its end; None if there is none."""
+    for name in _folders(spark, path):
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
+        if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+            return f"{path}/{name}"
+    return None
 
 
 def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write a batch's table unless a committed copy is already there."""
-    if not _committed(spark, path):
-        df.write.parquet(path)
+    """Write a batch's table unless a committed attempt is there. What a crash left half-written is passed over."""
+    if _committed(spark, path) is None:
+        df.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
 
 
-def _earlier(spark: SparkSession, layout: StreamLayout, name: str, batch_id: int) -> DataFrame | None:
-    """Rows an output table holds from batches before ``batch_id``; None before the first batch."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(layout.table(name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-            if s.isDirectory() and s.getPath().getName().startswith("batch_id=")]
-    paths = [layout.batch(name, b) for b in sorted(done) if b < batch_id]
+def _written(spark: SparkSession, layout: StreamLayout, name: str, before: int | None = None) -> DataFrame | None:
+    """Committed rows of an output table with their batch_id, of batches under ``before``; None if there are none."""
+    batches = [int(folder.split("=", 1)[1]) for folder in _folders(spark, layout.table(name))
+               if folder.startswith("batch_id=")]
+    paths = [_committed(spark, layout.batch(name, b)) for b in sorted(batches) if before is None or b < before]
+    paths = [path for path in paths if path]
     if not paths:
         return None
-    return (spark.read.option("basePath", layout.table(name)).parquet(*paths))
+    return spark.read.option("basePath", layout.table(name)).parquet(*paths).drop("attempt")
 
 
 def post_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: BillingTables,
                layout: StreamLayout, params: PostingParams, prior_header: DataFrame | None = None) -> None:
     """Post one micro-batch into its own output folders."""
-    earlier_outcomes = _earlier(spark, layout, "outcomes", batch_id)
+    earlier_outcomes = _written(spark, layout, "outcomes", batch_id)
     if earlier_outcomes is not None:
         latest = Window.partitionBy("group_id").orderBy(F.col("batch_id").desc())
         posted = (earlier_outcomes.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
                   .where((F.col("status") == "SUCCESS") & F.col("reason").isNull()).select("group_id"))
         batch = batch.join(posted, "group_id", "left_anti")
-    earlier_lines = _earlier(spark, layout, "budget_line", batch_id)
-    header = _earlier(spark, layout, "budget_header", batch_id)
+    earlier_lines = _written(spark, layout, "budget_line", batch_id)
+    header = _written(spark, layout, "budget_header", batch_id)
     if header is not None:
         last = header.agg(F.max("batch_id")).first()[0]
         header = header.where(F.col("batch_id") == last).drop("batch_id")
     else:
-        header = prior_header
+        header = prior_header if prior_header is not None else spark.createDataFrame([], HEADER_SCHEMA)
 
     t = BillingTables(**{**tables.as_dict(), "time_groups": batch})
     run = PostingRun(t, params, existing_lines=earlier_lines, stash=Stash(spark, f"stream-batch-{batch_id}"))
@@ -101,8 +108,7 @@ def post_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: Bil
     _write_once(spark, outcomes.where(F.col("status") == "TRANSIENT_FAILURE")
                 .join(run.failures.select("group_id", "failing_tag_pos"), "group_id", "left"),
                 layout.batch("retry_queue", batch_id))
-    if header is not None:
-        _write_once(spark, run.budget_header(header), layout.batch("budget_header", batch_id))
+    _write_once(spark, run.budget_header(header), layout.batch("budget_header", batch_id))
 
 
 def start_posting_stream(spark: SparkSession, source_dir: str, tables: BillingTables, layout: StreamLayout,
@@ -125,25 +131,43 @@ def start_posting_stream(spark: SparkSession, source_dir: str, tables: BillingTa
 
 def final_outcomes(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The latest outcome of every group over all committed batches."""
-    outcomes = spark.read.parquet(layout.table("outcomes"))
+    outcomes = _written(spark, layout, "outcomes")
+    if outcomes is None:
+        return spark.createDataFrame([], ", ".join(f"{name} string" for name in OUTCOME_COLUMNS))
     latest = Window.partitionBy("group_id").orderBy(F.col("batch_id").desc())
     return (outcomes.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select(*OUTCOME_COLUMNS))
 
 
 def final_table(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
-    """All rows an append-only output holds over all batches (without the batch column)."""
-    return spark.read.parquet(layout.table(name)).drop("batch_id")
+    """All rows an append-only output holds over all committed batches (without the batch column)."""
+    return _written(spark, layout, name).drop("batch_id")
 
 
-def post_time_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Post ``time_groups`` of a folder as a stream until it is drained; the final outcome per group."""
+def final_header(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The budget header as the last committed batch left it."""
+    header = _written(spark, layout, "budget_header")
+    last = header.agg(F.max("batch_id")).first()[0]
+    return header.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def drain_posting_stream(spark: SparkSession, sf_dir: str, prior_header: DataFrame | None = None) -> StreamLayout:
+    """Post ``time_groups`` of a folder, one file or a folder of files, as a stream until it is drained."""
     from timebill.sources.tables import load_tables
     base = new_run_dir(spark, "posting-stream")
     layout = StreamLayout(f"{base}/out", f"{base}/checkpoint")
-    query = start_posting_stream(spark, sf_dir, load_tables(spark, sf_dir), layout,
-                                 file_glob="time_groups.parquet")
+    source = f"{sf_dir.rstrip('/')}/time_groups.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    is_folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    source, files = (source, "*.parquet") if is_folder else (sf_dir, "time_groups.parquet")
+    query = start_posting_stream(spark, source, load_tables(spark, sf_dir), layout,
+                                 prior_header=prior_header, file_glob=files)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return final_outcomes(spark, layout)
+    return layout
+
+
+def post_time_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The final outcome per group after posting ``time_groups`` as a stream."""
+    return final_outcomes(spark, drain_posting_stream(spark, sf_dir))
