@@ -76,9 +76,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
         read = space.reader()
         return lambda text: (read(text).tobytes(),)
 
-    rows = map_texts(texts, ["doc_id", "_label"], "text", make, {"slots": BINARY}).toArrow().sort_by("doc_id")
-    return ([np.frombuffer(x.as_buffer(), np.int32) for x in rows["slots"]],
-            rows["_label"].to_numpy().astype(np.float64))
+    rows = map_texts(texts, ["doc_id", "_label"], "text", make, {"slots": BINARY}).toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")  # a sorted table would be a second copy
+    return ([np.frombuffer(rows["slots"][i].as_buffer(), np.int32) for i in order.tolist()],
+            rows["_label"].to_numpy().astype(np.float64)[order])
 
 
 def log_count_ratios(texts: list[np.ndarray], labels: np.ndarray, slots: int) -> np.ndarray:

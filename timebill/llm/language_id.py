@@ -125,13 +125,14 @@ def fit_language_id(docs: DataFrame, learn_from: Callable[[str], object] = lambd
         return read
 
     rows = map_texts(known.where(picked & F.col("text").isNotNull()), ["doc_id", "lang"], "text", make,
-                     {"slots": BINARY, "shares": BINARY}).toArrow().sort_by("doc_id")
+                     {"slots": BINARY, "shares": BINARY}).toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable").tolist()  # a sorted table would be a second copy
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((1 << SUBWORD_BITS, 0), np.float32), 1.0, min_confidence)
-    texts = [(np.frombuffer(a.as_buffer(), np.int32), np.frombuffer(b.as_buffer(), np.float32))
-             for a, b in zip(rows["slots"], rows["shares"], strict=True)]
-    labels = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
+    texts = [(np.frombuffer(rows["slots"][i].as_buffer(), np.int32), np.frombuffer(rows["shares"][i].as_buffer(), np.float32))
+             for i in order]
+    labels = np.array([languages.index(x) for x in rows["lang"].to_pylist()])[order]
     unseen = np.random.default_rng(9).random(len(texts)) < 0.15
     seen = np.flatnonzero(~unseen)
     table = train_softmax([texts[i] for i in seen], labels[seen], len(languages))
