@@ -98,16 +98,16 @@ def with_gross(requests: DataFrame) -> DataFrame:
 
 
 def discount_tier(priced: DataFrame, top: DataFrame) -> DataFrame:
-    """Per request, the reached tier with the greatest threshold not above the gross amount."""
-    tiers = top.select(F.col("case_id").alias("_t_case"), F.col("work_code").alias("_t_code"), "discount_id",
-                       "threshold", "formula", "discount_type")
+    """Per request, the reached tier with the greatest threshold not above the gross amount.
+
+    Each (case, code) has one array of its tiers, greatest threshold first, so a request joins one row.
+    """
+    tier = F.struct((-F.col("threshold")).alias("order"), "discount_id", "formula", "discount_type", "threshold")
+    ladders = top.groupBy("case_id", "work_code").agg(F.sort_array(F.collect_list(tier)).alias("tiers"))
     reqs = priced.where(F.col("gross").isNotNull()).select("group_id", "tag_pos", "case_id", "work_code", "gross")
-    reached = reqs.join(tiers, (F.col("case_id") == F.col("_t_case")) & (F.col("work_code") == F.col("_t_code"))
-                        & (F.col("threshold") <= F.col("gross")))
-    w = Window.partitionBy("group_id", "tag_pos").orderBy(
-        F.col("threshold").desc(), F.col("discount_id").asc(), F.col("formula").asc())
-    return (reached.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("group_id", "tag_pos", "gross", "discount_id", "threshold", "formula", "discount_type"))
+    reached = F.get(F.filter("tiers", lambda t: t["threshold"] <= F.col("gross")), F.lit(0))
+    return (reqs.join(ladders, ["case_id", "work_code"]).withColumn("t", reached).where(F.col("t").isNotNull())
+            .select("group_id", "tag_pos", "gross", "t.discount_id", "t.threshold", "t.formula", "t.discount_type"))
 
 
 def apply_price_formulas(df: DataFrame, formula: str = "formula", gross: str = "gross") -> DataFrame:

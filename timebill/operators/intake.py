@@ -1,8 +1,9 @@
 """Intake: one row per message, its tags, work code, hours and user.
 
-Everything here is computed per group on its own row (array functions)
-after one shuffle by ``group_id`` that folds redelivered copies. User
-and case lookups are joins against the person and case tables.
+Facts are computed on each delivered message (array functions), so that
+only the facts asked for, and no message text, pass through the one
+shuffle by ``group_id`` that folds redelivered copies. User and case
+lookups are joins against the person and case tables.
 """
 
 from __future__ import annotations
@@ -24,24 +25,29 @@ NO_TAGS, NO_ROWS, BAD_WORK_CODE, UNKNOWN_USER, UNKNOWN_CASE = (
 # does (trailing empty parts dropped).
 EMAIL_LIKE = r"^[^@]*@[^@]+@*$"
 
-_GROUP_COLUMNS = ("posted_at", "description", "total_duration_secs", "narrative_type", "user", "tags", "time_rows")
+MESSAGE_COLUMNS = ("posted_at", "description", "total_duration_secs", "narrative_type", "user", "tags", "time_rows")
 
+#: The facts that a posting run needs of each group.
+POSTING_FACTS = ("rtags", "row_count", "work_code", "external_id", "user_email", "worked_secs", "worked_hours",
+                 "chargeable_secs", "chargeable_hours", "activity_start", "activity_date")
 
-def distinct_groups(time_groups: DataFrame) -> DataFrame:
-    """One row per ``group_id``: its earliest copy, ``first_posted_at`` and ``copies``."""
+
+def distinct_groups(time_groups: DataFrame, columns: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
+    """One row per ``group_id``: ``columns`` of its earliest copy, ``first_posted_at`` and ``copies``."""
     return (
         time_groups.groupBy("group_id")
         .agg(
             F.min("posted_at").alias("first_posted_at"),
             F.count(F.lit(1)).cast("int").alias("copies"),
-            F.min_by(F.struct(*_GROUP_COLUMNS), "posted_at").alias("_g"),
+            F.min_by(F.struct(*columns), "posted_at").alias("_g"),
         )
         .select("group_id", "first_posted_at", "copies", "_g.*")
     )
 
 
 def dedupe_redeliveries(time_groups: DataFrame) -> DataFrame:
-    return distinct_groups(time_groups).select("group_id", "first_posted_at", "copies")
+    return time_groups.groupBy("group_id").agg(
+        F.min("posted_at").alias("first_posted_at"), F.count(F.lit(1)).cast("int").alias("copies"))
 
 
 def _relevant(tags: Column, params: PostingParams) -> Column:
@@ -51,9 +57,9 @@ def _relevant(tags: Column, params: PostingParams) -> Column:
     return F.filter(indexed, lambda t: t["path"].isin(*params.tag_paths))
 
 
-def _group_work_code(rows: Column) -> Column:
+def _group_work_code(codes: Column) -> Column:
     """The rows' single code; NULL counts as a value, so mixed or missing codes give NULL."""
-    codes = F.array_distinct(F.transform(rows, lambda r: r["activity_type_code"]))
+    codes = F.array_distinct(codes)
     only = F.get(codes, 0)
     return F.when((F.size(codes) == 1) & only.isNotNull() & (only != ""), only)
 
@@ -74,16 +80,20 @@ def _hour_local(hour: Column) -> Column:
 
 
 def group_facts(groups: DataFrame, params: PostingParams) -> DataFrame:
-    """Per-group values of the intake checks and hours (no joins)."""
-    rows = F.col("time_rows")
-    worked = F.aggregate(rows, F.lit(0).cast("bigint"),
-                         lambda acc, r: acc + F.coalesce(r["duration_secs"], F.lit(0)).cast("bigint"))
+    """Values of the intake checks and hours, for each message on its own.
+
+    Single fields of the time rows are named as paths, so that a scan reads these fields alone.
+    """
+    hours = F.col("time_rows.activity_hour")
+    worked = F.aggregate("time_rows.duration_secs", F.lit(0).cast("bigint"),
+                         lambda acc, secs: acc + F.coalesce(secs, F.lit(0)).cast("bigint"))
     weighting = F.col("user.experience_weighting_percent")
-    start_utc = F.array_min(F.transform(rows, lambda r: _hour_local(r["activity_hour"])))
+    start_utc = F.array_min(F.transform(hours, _hour_local))
     out = (
         groups
         .withColumn("rtags", _relevant(F.col("tags"), params))
-        .withColumn("work_code", _group_work_code(rows))
+        .withColumn("work_code", _group_work_code(F.col("time_rows.activity_type_code")))
+        .withColumn("row_count", F.size(hours))
         .withColumn("worked_secs", worked)
         .withColumn("weighting", weighting)
         .withColumn("external_id", F.col("user.external_id"))
@@ -100,7 +110,7 @@ def group_facts(groups: DataFrame, params: PostingParams) -> DataFrame:
         .withColumn("worked_hours", secs_to_hours(F.col("worked_secs")))
         .withColumn("chargeable_hours", secs_to_hours(F.col("chargeable_secs")))
         .withColumn("activity_start_utc", start_utc)
-        .withColumn("activity_start", F.array_min(F.transform(rows, lambda r: _hour_instant(r["activity_hour"]))))
+        .withColumn("activity_start", F.array_min(F.transform(hours, _hour_instant)))
         .withColumn("activity_date", F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(params.zone),
                                                                   F.col("activity_start_utc"))))
     )
@@ -171,7 +181,7 @@ def resolve_user(users: DataFrame) -> DataFrame:
 def with_intake_reason(users: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed intake check, NULL when all pass."""
     reason = (F.when(F.size("rtags") == 0, F.lit(NO_TAGS))
-              .when(F.size("time_rows") == 0, F.lit(NO_ROWS))
+              .when(F.col("row_count") == 0, F.lit(NO_ROWS))
               .when(F.col("work_code").isNull(), F.lit(BAD_WORK_CODE))
               .when(F.col("login").isNull(), F.lit(UNKNOWN_USER)))
     return users.withColumn("reason", reason)

@@ -34,8 +34,12 @@ def _money(col: str, dtype: str = "decimal(14,2)"):
     return F.round(F.col(col), 2).try_cast(dtype)
 
 
-def budget_lines(lines: DataFrame, params: PostingParams, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The 27 budget-line columns from priced, numbered requests, plus the ``keep`` columns."""
+def budget_lines(lines: DataFrame, params: PostingParams, keep: tuple[str, ...] = (),
+                 comment: str | None = None) -> DataFrame:
+    """The 27 budget-line columns from priced, numbered requests, plus the ``keep`` columns.
+
+    ``comment`` names the column with the invoice text. Reports on amounts do without it.
+    """
     as_of = as_of_col(params)
     level2 = F.col("rate_level") == 2
     effective = _money("_effective_rate")
@@ -54,7 +58,7 @@ def budget_lines(lines: DataFrame, params: PostingParams, keep: tuple[str, ...]
         F.lit(1).alias("show_time_comment"),
         F.col("login").alias("registered_by"),
         as_of.alias("earliest_inv_date"),
-        F.col("charge_narrative").alias("b_l_comment"),
+        (F.col(comment) if comment else F.lit(None).cast("string")).alias("b_l_comment"),
         as_of.alias("recorded_date"),
         F.col("_discount_pct").try_cast("decimal(10,6)").alias("discount_prec"),
         _money("_discount_amount").alias("discount_amount"),

@@ -159,7 +159,7 @@ class PostingRun:
     def checked(self) -> DataFrame:
         """One row per distinct group with its intake facts, login and intake reason."""
         def build():
-            facts = I.group_facts(I.distinct_groups(self.t.time_groups), self.params)
+            facts = I.distinct_groups(I.group_facts(self.t.time_groups, self.params), I.POSTING_FACTS)
             return I.with_intake_reason(I.with_login(facts, self.t.persons))
         return self._once("checked", build)
 
@@ -201,24 +201,27 @@ class PostingRun:
 
     @property
     def posted(self) -> DataFrame:
-        """Priced requests of groups that post, numbered per case, with narratives."""
+        """Priced requests of groups that post, numbered per case, without narratives."""
         def build():
             ok = self.failures.where(F.col("reason").isNull()).select("group_id")
-            lines = self.charged.join(ok, "group_id", "left_semi")
-            texts = with_narratives(self.checked.join(ok, "group_id", "left_semi"),
-                                    summary=self.params.add_summary, override=self.params.comment_override,
-                                    total_col="total_secs")
-            lines = lines.join(texts.select("group_id", "charge_narrative", "registration_narrative"), "group_id")
-            return L.budget_line_sequence(lines, self.existing_lines)
+            return L.budget_line_sequence(self.charged.join(ok, "group_id", "left_semi"), self.existing_lines)
         return self._once("posted", build)
 
+    def _with_narrative(self, name: str) -> DataFrame:
+        """The posted requests with one narrative, made from the messages of their groups alone."""
+        messages = self.t.time_groups.join(self.posted.select("group_id"), "group_id", "left_semi")
+        texts = with_narratives(I.group_facts(I.distinct_groups(messages), self.params),
+                                summary=self.params.add_summary, override=self.params.comment_override,
+                                total_col="total_secs")
+        return self.posted.join(texts.select("group_id", name), "group_id")
+
     @property
     def budget_lines(self) -> DataFrame:
-        return L.budget_lines(self.posted, self.params)
+        return L.budget_lines(self._with_narrative("charge_narrative"), self.params, comment="charge_narrative")
 
     @property
     def time_registrations(self) -> DataFrame:
-        return L.time_registrations(self.posted, self.params)
+        return L.time_registrations(self._with_narrative("registration_narrative"), self.params)
 
     @property
     def tag_deletes(self) -> DataFrame:

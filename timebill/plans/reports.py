@@ -62,14 +62,12 @@ def billing_by_client_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fee_earner_hours_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups, hours and net per fee earner (upper-cased login) and month."""
-    run = posting_run(spark, sf_dir)
-    regs = L.time_registrations(run.posted, run.params)
-    lines = _lines(run).select("case_id", "b_l_seq_number", "group_id", "b_l_amount")
-    x = regs.join(lines, ["case_id", "b_l_seq_number"])
-    return (x.groupBy(F.upper("login_id").alias("login"), F.trunc(F.to_date("calendar_date"), "month").alias("month"))
+    lines = _lines(posting_run(spark, sf_dir))
+    month = F.trunc(F.to_date("external_invoice_date"), "month")
+    return (lines.groupBy(F.upper("registered_by").alias("login"), month.alias("month"))
             .agg(F.count_distinct("group_id").alias("groups"),
-                 _sum("worked_time", "decimal(18,2)").alias("worked_hours"),
-                 _sum("debited_time", "decimal(18,2)").alias("chargeable_hours"),
+                 _sum("b_l_org_quantity", "decimal(18,2)").alias("worked_hours"),
+                 _sum("b_l_quantity", "decimal(18,2)").alias("chargeable_hours"),
                  _sum("b_l_amount", "decimal(24,2)").alias("net")))
 
 
