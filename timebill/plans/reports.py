@@ -38,6 +38,19 @@ def _payer(run: PostingRun) -> DataFrame:
         "case_id", "actor_id")
 
 
+def totals_by_client(lines: DataFrame, payers: DataFrame, keys: tuple[str, ...], sums: dict[str, str]) -> DataFrame:
+    """Number of lines and sums (result name to line column) per paying client and ``keys``; client 0 pays for
+    cases without one.
+
+    Lines are added up per case first, so a case with a large share of them meets its payer as a few rows.
+    """
+    per_case = lines.groupBy("case_id", *keys).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(column).alias(name) for name, column in sums.items()])
+    client = F.coalesce("actor_id", F.lit(0).cast("bigint")).alias("actor_id")
+    return per_case.join(payers, "case_id", "left").groupBy(client, *keys).agg(
+        F.sum("lines").alias("lines"), *[_sum(name, "decimal(24,2)").alias(name) for name in sums])
+
+
 def charge_per_case(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines, hours and amounts per case and currency."""
     lines = _lines(posting_run(spark, sf_dir))
@@ -52,12 +65,9 @@ def charge_per_case(spark: SparkSession, sf_dir: str) -> DataFrame:
 def billing_by_client_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net billed and discounts per paying client, currency and activity month."""
     run = posting_run(spark, sf_dir)
-    lines = _lines(run).join(_payer(run), "case_id", "left")
-    month = F.trunc(F.to_date("external_invoice_date"), "month")
-    return (lines.withColumn("actor_id", F.coalesce("actor_id", F.lit(0).cast("bigint")))
-            .groupBy("actor_id", "currency_id", month.alias("month"))
-            .agg(F.count(F.lit(1)).alias("lines"), _sum("b_l_amount", "decimal(24,2)").alias("net"),
-                 _sum("discount_amount", "decimal(24,2)").alias("discount")))
+    lines = _lines(run).withColumn("month", F.trunc(F.to_date("external_invoice_date"), "month"))
+    return totals_by_client(lines, _payer(run), ("currency_id", "month"),
+                            {"net": "b_l_amount", "discount": "discount_amount"})
 
 
 def fee_earner_hours_month(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,9 +143,5 @@ def currency_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
 def discount_impact_by_client(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per paying client and currency: lines with a discount or markup and what it changed."""
     run = posting_run(spark, sf_dir)
-    lines = _lines(run).where(F.col("discount_amount") != 0).join(_payer(run), "case_id", "left")
-    return (lines.withColumn("actor_id", F.coalesce("actor_id", F.lit(0).cast("bigint")))
-            .groupBy("actor_id", "currency_id")
-            .agg(F.count(F.lit(1)).alias("lines"), _sum("b_l_org_amount", "decimal(24,2)").alias("gross"),
-                 _sum("b_l_amount", "decimal(24,2)").alias("net"),
-                 _sum("discount_amount", "decimal(24,2)").alias("adjustment")))
+    return totals_by_client(_lines(run).where(F.col("discount_amount") != 0), _payer(run), ("currency_id",),
+                            {"gross": "b_l_org_amount", "net": "b_l_amount", "adjustment": "discount_amount"})
