@@ -142,8 +142,6 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame, block_windows: int
     windows, sorted as strings. A null text has no words. An item with a null id marks words but is not listed.
     Test tables of more than ``block_windows`` windows take one pass over the texts for each block.
     """
-
-
     fields = {"n_words": LONG, "starts": INTS, "ends": INTS, "items": ("array<string>", pa.list_(pa.string()))}
     blocks = window_blocks(benchmark, block_windows)
     passes = [map_texts(docs, ["doc_id"], "text", _reader(_load(block)), fields) for block in blocks]
