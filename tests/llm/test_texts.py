@@ -52,7 +52,7 @@ def test_language_of_odd_texts(spark, odd, sf_small):
     assert predict_language(odd.limit(0), model).count() == 0
 
 
-@pytest.mark.parametrize(("job", "label", "least"), [(jobs.document_quality, "quality", 0.93), (jobs.document_toxicity, "toxic", 0.85)])
+@pytest.mark.parametrize(("job", "label", "least"), [(jobs.document_quality, "quality", 0.93), (jobs.document_toxicity, "toxic", 0.93)])
 def test_classifier_accuracy_on_held_out_texts(spark, sf_mid, job, label, least):
     found = job(spark, sf_mid).join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least

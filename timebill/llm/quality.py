@@ -1,78 +1,24 @@
-"""Text quality: a linear support vector machine over naive Bayes features.
-
-The hinge-loss model is fitted by dual coordinate descent on a bounded sample of
-labelled texts. Its margins become probabilities by a logistic curve fitted on
-the part of the sample that the descent has not seen.
-"""
+"""Text quality: a linear support vector machine over byte n-grams scaled by naive Bayes log-count ratios."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timebill.llm.labelled import (GramSpace, TextClassifier, constant_classifier, labelled_sample, log_count_ratios,
-                                   unit_vectors)
+from timebill.llm.labelled import GramSpace, TextClassifier, fit_classifier, labelled_sample
 from timebill.llm.texts import DOUBLE, map_texts
 
 #: Quality shows in symbols, case and layout, so the n-grams see the bytes as they are.
 QUALITY_GRAMS = GramSpace(sizes=(1, 2, 3))
 
 
-def hinge_weights(texts: list[np.ndarray], vectors: list[np.ndarray], labels: np.ndarray, slots: int,
-                  cost: float = 3.0, epochs: int = 8, seed: int = 1) -> tuple[np.ndarray, float]:
-    """Minimise |w|^2 / 2 + cost * sum of hinge losses, one dual variable at a time."""
-    weights, bias = np.zeros(slots, np.float32), 0.0
-    signs, dual = np.where(labels == 1, 1.0, -1.0), np.zeros(len(labels))
-    order = np.random.default_rng(seed)
-    for _ in range(epochs):
-        for i in order.permutation(len(texts)):
-            text, vector = texts[i], vectors[i]
-            slope = signs[i] * (float(weights[text] @ vector) + bias) - 1
-            # The vector and the bias input both have length 1, so the curvature is 2.
-            moved = min(max(dual[i] - slope / 2, 0.0), cost)
-            step = (moved - dual[i]) * signs[i]
-            if step:
-                dual[i] = moved
-                weights[text] += np.float32(step) * vector
-                bias += step
-    return weights, bias
-
-
-def logistic_curve(margins: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and offset that turn margins into probabilities, by Newton steps on smoothed targets."""
-    positive = labels.sum()
-    targets = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (len(labels) - positive + 2))
-    inputs, found = np.stack([margins, np.ones_like(margins)], axis=1), np.array([1.0, 0.0])
-    for _ in range(rounds):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ found, -30, 30)))
-        slope = inputs.T @ (chance - targets) + 1e-3 * (found - [1.0, 0.0])
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curve, slope)
-        found = found - step * min(1.0, 2 / (np.abs(step).max() + 1e-12))
-    return float(max(found[0], 1e-3)), float(found[1])
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Callable[[str], object] = lambda key: F.lit(True),
                 max_rows: int = 6000, space: GramSpace = QUALITY_GRAMS) -> TextClassifier:
     """Learn ``labels.quality`` from at most about ``max_rows`` texts whose doc_id ``learn_from`` accepts."""
     texts, known = labelled_sample(docs, labels, "quality", learn_from, space, max_rows)
-    if len(set(known)) < 2:
-        return constant_classifier(space, known)
-    ratios = log_count_ratios(texts, known, 1 << space.bits)
-    vectors = unit_vectors(texts, ratios)
-    unseen = np.random.default_rng(5).random(len(texts)) < 0.2
-    seen = np.flatnonzero(~unseen)
-    if unseen.any() and len(set(known[seen])) == 2:
-        weights, bias = hinge_weights([texts[i] for i in seen], [vectors[i] for i in seen], known[seen], len(ratios))
-        margins = np.array([float(weights[texts[i]] @ vectors[i]) + bias for i in np.flatnonzero(unseen)])
-        slope, offset = logistic_curve(margins, known[unseen])
-    else:
-        slope, offset = 1.0, 0.0
-    weights, bias = hinge_weights(texts, vectors, known, len(ratios))
-    return TextClassifier(space, ratios, weights, bias, slope, offset)
+    return fit_classifier(texts, known, space, smoothing=1.0, cost=3.0)
 
 
 def score_quality(docs: DataFrame, model: TextClassifier) -> DataFrame:

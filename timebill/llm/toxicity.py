@@ -1,50 +1,25 @@
-"""Toxicity: logistic regression over character n-grams scaled by naive Bayes log-count ratios."""
+"""Toxicity: a linear classifier over character n-grams scaled by naive Bayes log-count ratios."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timebill.llm.labelled import (GramSpace, TextClassifier, constant_classifier, labelled_sample, log_count_ratios,
-                                   unit_vectors)
+from timebill.llm.labelled import GramSpace, TextClassifier, fit_classifier, labelled_sample
 from timebill.llm.texts import DOUBLE, keep_texts, map_texts
 
-#: Insults are words, so case and punctuation are dropped and n-grams are long enough to hold most of one.
-TOXIC_GRAMS = GramSpace(sizes=(4, 5), words_only=True)
+#: Insults are words, so case and punctuation are dropped and n-grams are long enough to hold the stem of one.
+TOXIC_GRAMS = GramSpace(sizes=(7,), bits=20, words_only=True)
 TOXIC_FROM = 0.3
 
 
-def logistic_weights(texts: list[np.ndarray], vectors: list[np.ndarray], labels: np.ndarray, slots: int,
-                     rate: float = 2.0, epochs: int = 6, seed: int = 1) -> tuple[np.ndarray, float]:
-    """Stochastic gradient descent on the log loss, with a step size of its own for each n-gram."""
-    weights, squares = np.zeros(slots, np.float32), np.full(slots, 1e-4, np.float32)
-    bias, bias_square = 0.0, 1.0
-    order = np.random.default_rng(seed)
-    for _ in range(epochs):
-        for i in order.permutation(len(texts)):
-            text, vector = texts[i], vectors[i]
-            margin = float(weights[text] @ vector) + bias
-            error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[i]
-            slope = np.float32(error) * vector
-            squares[text] += slope * slope
-            weights[text] -= np.float32(rate) * slope / np.sqrt(squares[text])
-            bias_square += error * error
-            bias -= error / np.sqrt(bias_square)
-    return weights, bias
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Callable[[str], object] = lambda key: F.lit(True),
                  max_rows: int = 6000, space: GramSpace = TOXIC_GRAMS) -> TextClassifier:
     """Learn ``labels.toxic`` from at most about ``max_rows`` texts whose doc_id ``learn_from`` accepts."""
     texts, known = labelled_sample(docs, labels, "toxic", learn_from, space, max_rows)
-    if len(set(known)) < 2:
-        return constant_classifier(space, known)
-    ratios = log_count_ratios(texts, known, 1 << space.bits)
-    weights, bias = logistic_weights(texts, unit_vectors(texts, ratios), known, len(ratios))
-    return TextClassifier(space, ratios, weights, bias)
+    return fit_classifier(texts, known, space, smoothing=100.0, cost=1.0)
 
 
 def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
