@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from timebill.llm.components import connected_components
-from timebill.llm.embedding_dedup import near_vectors
+from timebill.llm.embedding_dedup import Forest, near_vectors
 from timebill.llm.simhash import keep_one_of_each, near_duplicates
 from timebill.llm.url_filter import UrlRule, declared_links, judge_urls
 from timebill.session import Stash
@@ -109,6 +109,17 @@ def test_vector_links_match_brute_force(spark, stash):
     assert near_vectors(table.where("vec_id > 4999"), stash).count() == len(odd)
 
 
+@pytest.mark.parametrize("rows", [10_000, 1_000_000, 100_000_000])
+def test_links_at_the_threshold_are_found_at_every_size(rows):
+    random_ = np.random.default_rng(3)
+    sample, one, aslant = (random_.normal(size=(5000, 64)) for _ in range(3))
+    sample, one = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (sample, one))
+    aslant -= (aslant * one).sum(axis=1, keepdims=True) * one
+    other = 0.95 * one + np.sqrt(1 - 0.95 ** 2) * aslant / np.linalg.norm(aslant, axis=1, keepdims=True)
+    forest = Forest.fit(sample, rows, similarity=0.95, recall=0.999, leaf_rows=256, spill=0.3 * np.sqrt(0.1 / 64), seed=17)
+    assert forest.meet(one, other).mean() > 0.996
+
+
 RULES = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "com", "/bad/")]
 
 

@@ -1,7 +1,8 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 Every tree sends a vector down a row of random splits. A vector near a split goes to both sides, so close vectors
-seldom part, and several trees make up for the rest. Vectors are compared within leaves, in blocks of bounded size.
+seldom part, and further trees make up for the rest. More vectors need deeper trees, which part more pairs, so trees are
+added until they find the wanted share of trial pairs. Vectors are compared within leaves, in blocks of bounded size.
 The trees' thresholds come from a bounded sample; all vectors are routed and compared.
 """
 
@@ -22,6 +23,8 @@ from timebill.session import Stash
 
 #: Leaf ids of tree t start at t << TREE_BITS.
 TREE_BITS = 48
+#: Pairs of vectors that measure what a forest finds.
+TRIALS = 8192
 
 
 @dataclass(frozen=True)
@@ -38,13 +41,23 @@ class Forest:
     spill: float
 
     @staticmethod
-    def fit(sample: np.ndarray, rows: int, trees: int, leaf_rows: int, spill: float, seed: int) -> Forest:
-        """Trees deep enough for leaves of about ``leaf_rows`` of ``rows`` vectors, each node split at its median."""
+    def fit(sample: np.ndarray, rows: int, similarity: float, recall: float, leaf_rows: int, spill: float, seed: int) -> Forest:
+        """Trees deep enough for leaves of about ``leaf_rows`` of ``rows`` vectors, each node split at its median.
+
+        There are as many as it takes for ``recall`` of the trial pairs to share a leaf. A trial pair is a vector of the
+        sample and one in a random direction from it, just similar enough.
+        """
         random, size = np.random.default_rng(seed), sample.shape[1]
         depth = max(0, int(np.ceil(np.log2(max(rows, 1) / leaf_rows))))
         fitted = min(depth, max(0, int(np.log2(max(len(sample), 1) / 16))))
         directions, thresholds, centres = [], [], []
-        for _ in range(trees):
+        one = sample[random.integers(len(sample), size=TRIALS)]
+        aslant = random.normal(size=one.shape)
+        aslant -= (aslant * one).sum(axis=1, keepdims=True) * one
+        aslant /= np.maximum(np.linalg.norm(aslant, axis=1, keepdims=True), 1e-9)
+        other = similarity * one + np.sqrt(max(0.0, 1 - similarity ** 2)) * aslant
+        parted = np.arange(TRIALS)
+        while not directions or len(parted) > (1 - recall) * TRIALS:
             split = np.linalg.qr(random.normal(size=(size, size)))[0]
             split = np.concatenate([split, random.normal(size=(size, max(0, depth - size))) / np.sqrt(size)], axis=1)[:, :depth]
             node, levels, places = np.zeros(len(sample), np.int64), [], sample @ split
@@ -59,8 +72,17 @@ class Forest:
             directions.append(split)
             thresholds.append(levels)
             centres.append(centre / np.maximum(np.bincount(node, minlength=1 << fitted), 1)[:, None])
+            tree = Forest(directions[-1:], thresholds[-1:], centres[-1:], spill)
+            parted = parted[~tree.meet(one[parted], other[parted])]
         return Forest(directions, thresholds, centres, spill)
 
+    def meet(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether the vectors in equal rows share a leaf."""
+        places = [set(zip(*(x.tolist() for x in self.leaves(vectors)), strict=True)) for vectors in (one, other)]
+        found = np.zeros(len(one), bool)
+        found[[row for row, _ in places[0] & places[1]]] = True
+        return found
+
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf id) pairs, sorted by both. A row is in one or more leaves of every tree."""
         rows, leaves = [], []
@@ -87,7 +109,7 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95, trees: int = 4, leaf_rows: int = 256,
+def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95, recall: float = 0.999, leaf_rows: int = 256,
                  spill: float = 0.3, max_sample: int = 20_000, block_rows: int = 1024, seed: int = 17) -> DataFrame:
     """vec_id, n_links, component_id and kept of every vector.
 
@@ -97,7 +119,8 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
     another length than most have. Equal vectors count once in the comparison and with all their rows in n_links.
 
     ``spill`` widens every split, in units of the spread that a split direction shows between two vectors that are
-    just similar enough. More spill or more trees find more of the links that lie close to the threshold.
+    just similar enough. ``recall`` is the share of links at the threshold to be found, whatever the number of vectors:
+    the number of trees follows from it. Closer links are found more often.
     """
     vectors = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -113,7 +136,8 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
     total = distinct.count()
     sample = thinned(distinct.select("rep", "vector"), "rep", max_sample, total).toArrow().sort_by("rep")
     spread = float(np.sqrt((2 - 2 * similarity) / widths["width"]))
-    forest = Forest.fit(unit_rows(sample["vector"].combine_chunks()), total, trees, leaf_rows, spill * spread, seed)
+    forest = Forest.fit(unit_rows(sample["vector"].combine_chunks()), total, similarity, recall, leaf_rows,
+                        spill * spread, seed)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
