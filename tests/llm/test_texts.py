@@ -191,3 +191,11 @@ def test_main_text_of_pages(spark):
     assert found[100] == "Big € news\nSome words stand here.\nAnd more of them there."
     assert [found[i] for i in (101, 102, 103, 104)] == ["", "", "just text < more", ""]
     assert ContentWeights().extract(PLAIN) and learn_content_weights(pages.limit(0)).scores == {}
+
+
+@pytest.mark.parametrize("tag", ["html", "body", "main", "article"])
+def test_names_of_elements_around_the_main_text_hide_nothing(tag):
+    # A made-up page.
+    page = "<html><body><main><article><p>Some words stand here.</p><div class='sidebar'>See also</div></article></main></body></html>"
+    for name in ('class="home no-sidebar has-comments"', "id=navigation", "role='banner'"):
+        assert ContentWeights().extract(page.replace(f"<{tag}>", f"<{tag} {name}>")) == "Some words stand here."

@@ -41,6 +41,8 @@ ASIDE_TAGS = frozenset("head nav aside footer form button select dialog menu".sp
 ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                         "cookie cookies footer menu nav navbar navigation newsletter notice popup promo related share "
                         "sharing sidebar social sponsor sponsored subscribe".split())
+#: Elements around the main text. Their names tell of the page as a whole, such as that it has no sidebar.
+FRAMES = frozenset(("html", "body")) | MAIN
 
 
 @dataclass(slots=True)
@@ -80,7 +82,7 @@ def pieces_of(page: str) -> Iterator[Piece]:
                     open_tags.pop()
                 names = {word.lower() for match in NAMES.findall(found["attributes"])
                          for word in re.split(r"[^A-Za-z]+", "".join(match))}
-                put_aside = tag in ASIDE_TAGS or bool(names & ASIDE_NAMES) or tag == "header" and not main
+                put_aside = tag in ASIDE_TAGS or tag not in FRAMES and bool(names & ASIDE_NAMES) or tag == "header" and not main
                 open_tags.append((tag, put_aside or aside, main or tag in MAIN))
             _, aside, main = open_tags[-1] if open_tags else ("", False, False)
             yield Piece(f"{found['end']}{tag}", None, aside, main, block)
