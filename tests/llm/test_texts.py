@@ -142,6 +142,25 @@ def test_words_encoded_together_equal_words_encoded_alone(pieces):
         assert together == [pieces.encode_word(word, dropout, key) for word, key in zip(words, keys, strict=True)]
 
 
+def test_every_occurrence_of_a_word_is_segmented_anew(pieces):
+    encode = pieces.encoder(0.3, seed=1)
+    within = encode(["internationalization " * 500], [7])[0]
+    blank = pieces.encode_word("▁", 0, 0)[0]
+    starts = np.flatnonzero([pieces.pieces[i].startswith("▁") for i in within])
+    assert within[-1] == blank and len({tuple(ids) for ids in np.split(within, starts)}) > 50
+    assert len({tuple(ids) for ids in encode(["internationalization"] * 500, list(range(500)))}) > 50
+
+
+def test_remembered_words_equal_words_encoded_alone(pieces):
+    words = ["▁tokenization", "▁the", "▁", "▁▁▁▁", "Straße", "▁supercalifragilistic", "a" * 40, "日本", "▁in"] * 300
+    keys = np.array([keyed_hash(9, i) for i in range(len(words))], np.uint64)
+    for dropout in (0, 0.1, 0.5):
+        spell = pieces.speller(dropout)
+        for _ in range(2):
+            found = [np.frombuffer(ids, np.int32).tolist() for ids in spell(words, keys)]
+            assert found == [pieces.encode_word(word, dropout, key) for word, key in zip(words, keys.tolist(), strict=True)]
+
+
 @pytest.mark.parametrize("total", [1, 2, 5, 64, 1000, 4097])
 def test_slots_are_a_permutation(total):
     slots = feistel_slots(np.arange(total), total, 3)

@@ -1,17 +1,19 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 Byte-pair merges are taken best first from an agenda, as the vocabulary's own encoder does. Each candidate merge is
-skipped if a keyed hash of it falls under the dropout rate, so words get varied segmentations that a rerun repeats
-exactly. Every segmentation decodes to the text it came from.
+skipped if a keyed hash of it falls under the dropout rate. The key is made of the text and the word's place in it, so
+every occurrence of a word is segmented anew, and a rerun repeats it exactly. Every segmentation decodes to the text it
+came from.
 
 A blank becomes the word mark U+2581 and one more stands before the text. No piece of the vocabulary has a mark after
-another character, so texts are cut before each run of marks and each different word is encoded once.
+another character, so texts are cut before each run of marks. A word is encoded once for each choice of skipped merges.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,8 +28,12 @@ from pyspark.sql import functions as F
 MARK = "▁"
 MIX = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
-#: Segmentations of one word that documents draw from, and words that a task remembers.
-VARIANTS, REMEMBERED = 4, 1_000_000
+#: Segmentations that a task remembers, and words that it looks up at a time.
+REMEMBERED, LOOKED_UP = 1_000_000, 1 << 16
+#: A remembered segmentation goes by the number of its word, in so many bits, and one bit for each merge that may be skipped.
+NUMBER_BITS, MERGE_BITS = 21, 42
+#: Listing a word's possible merges pays once so many of the words looked up together are equal.
+OFTEN = 4
 #: No piece. Vocabularies have fewer pieces than this.
 NONE = 0xFFFF
 #: Words of so many characters are encoded together, at most ``ABREAST`` at once, which a processor's cache holds.
@@ -44,6 +50,14 @@ def keyed_hash(key: int, *parts: int) -> int:
     return key * MIX >> 32 & 0xFFFFFFFF
 
 
+def keyed_hashes(keys: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+    """``keyed_hash`` of many keys and numbers at once."""
+    for part in parts:
+        keys = (keys ^ part.astype(np.uint64)) * np.uint64(MIX)
+        keys ^= keys >> np.uint64(31)
+    return keys * np.uint64(MIX) >> np.uint64(32)
+
+
 class PairTable:
     """Looks up many pairs of ranks at once: a hash table with open addressing in two arrays."""
 
@@ -197,11 +211,7 @@ class PieceVocabulary:
         def ranks_of(left: np.ndarray, right: np.ndarray, start: np.ndarray, key: np.ndarray) -> np.ndarray:
             joined = self.merges.find(left, right)
             if limit:
-                mixed = key
-                for part in (joined.astype(np.uint64), start.astype(np.uint64)):
-                    mixed = (mixed ^ part) * np.uint64(MIX)
-                    mixed = mixed ^ (mixed >> np.uint64(31))
-                joined[(mixed * np.uint64(MIX)) >> np.uint64(32) < np.uint64(limit)] = NONE
+                joined[keyed_hashes(key, joined, start) < np.uint64(limit)] = NONE
             return joined
 
         agenda = np.full(parts.shape, NONE, np.uint16)
@@ -234,11 +244,71 @@ class PieceVocabulary:
             left = at[inner] - 1
             agenda[inner, left] = ranks_of(parts[inner, left], best[inner], starts[inner, left], key[inner])
 
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.ranks), default=0)
+
+    def merges_in(self, word: str) -> list[int] | None:
+        """Every merge that the word could take, as rank << 8 | place; None if they are too many to tell apart by bits."""
+        if len(word) > WIDTHS[-1][1]:
+            return None
+        parts = ((i, self.ranks.get(word[i:j])) for i in range(len(word)) for j in range(i + 2, min(len(word), i + self.longest) + 1))
+        found = [rank << 8 | i for i, rank in parts if rank is not None]
+        return found if len(found) <= MERGE_BITS else None
+
+    def speller(self, dropout: float) -> Callable[[list[str], np.ndarray], list[bytes]]:
+        """Function from words and their keys to piece ids, equal to ``encode_word`` for each.
+
+        The ids depend on the key only through the merges that it skips, so they are remembered by word and skipped
+        merges. Rare words and those with too many possible merges are encoded each time.
+        """
+        limit = int(dropout * (1 << 32))
+        # Number 0 stands for the words that are not remembered.
+        numbers: dict[str, int] = {}
+        merges: list[bytes] = [b""]
+        spelled: dict[int | str, bytes] = {}
+
+        def codes_of(words: list[str], keys: np.ndarray) -> tuple[list[int], list[int]]:
+            """What each word's ids are remembered by, and which of these hold for one occurrence only."""
+            for word, times in Counter(words).items():
+                if times >= OFTEN and word not in numbers:
+                    possible = self.merges_in(word)
+                    numbers[word] = 0 if possible is None else len(merges)
+                    if possible is not None:
+                        merges.append(np.array(possible, np.uint32).tobytes())
+            number = [numbers.get(word, 0) for word in words]
+            possible = list(map(merges.__getitem__, number))
+            sizes = np.fromiter(map(len, possible), np.int64, len(words)) // 4
+            merge, word_of = np.frombuffer(b"".join(possible), np.uint32), np.repeat(np.arange(len(words)), sizes)
+            skipped = np.flatnonzero(keyed_hashes(keys[word_of], merge >> 8, merge & 255) < np.uint64(limit))
+            word_of = word_of[skipped]
+            bit = skipped - (np.cumsum(sizes) - sizes)[word_of] + NUMBER_BITS
+            codes = np.array(number, np.uint64)
+            alone = np.flatnonzero(codes == 0)
+            np.add.at(codes, word_of, np.uint64(1) << bit.astype(np.uint64))
+            codes[alone] = alone.astype(np.uint64) | np.uint64(1 << 63)
+            return codes.tolist(), codes[alone].tolist()
+
+        def spell(words: list[str], keys: np.ndarray) -> list[bytes]:
+            if max(len(spelled), len(numbers)) > REMEMBERED:
+                numbers.clear()
+                spelled.clear()
+                del merges[1:]
+            codes, alone = codes_of(words, keys) if limit else (words, [])
+            places = dict(zip(codes, range(len(codes)), strict=True))
+            new = list(places.keys() - spelled.keys())
+            at = [places[code] for code in new]
+            spelled.update(zip(new, self.encode_words([words[i] for i in at], dropout, keys[at].tolist()), strict=True))
+            found = list(map(spelled.__getitem__, codes))
+            for code in alone:
+                del spelled[code]
+            return found
+
+        return spell
+
     def encoder(self, dropout: float, seed: int) -> Callable[[list[str], list[int]], list[np.ndarray]]:
         """Function from texts and their keys to piece ids; keeps the words it has met."""
-        variants = VARIANTS if dropout else 1
-        known: list[dict[str, bytes]] = [{} for _ in range(variants)]
-        keys = [keyed_hash(seed & MASK, v) for v in range(variants)]
+        spell = self.speller(dropout)
         # A literal mark in the text is not a blank: it is spelled in bytes.
         literal = np.array([self.byte_ids[b] for b in MARK.encode()], np.int32).tobytes()
         # A line end that no longer piece holds stands alone, which leaves fewer different words.
@@ -246,34 +316,20 @@ class PieceVocabulary:
         words_in = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if joins else f"{MARK}*[^{MARK}\\n]+|{MARK}+|\\n").findall
 
         def encode(texts: list[str], text_keys: list[int]) -> list[np.ndarray]:
-            if sum(map(len, known)) > REMEMBERED:
-                for words in known:
-                    words.clear()
-            cut, new = [], [{} for _ in known]
+            words, cut, keys = [], [], [np.zeros(0, np.uint64)]
             for text, key in zip(texts, text_keys, strict=True):
-                turn = keyed_hash(seed & MASK, key & MASK)
-                pieces = []
+                first, ends = len(words), []
                 for place, part in enumerate(text.split(MARK)):
-                    words = words_in(("" if place else MARK) + part.replace(" ", MARK))
-                    pieces.append((turn, words))
-                    for v in range(variants):
-                        new[(turn + v) % variants].update(dict.fromkeys(words[v::variants]))
-                    turn += len(words)
-                cut.append(pieces)
-            missing = [(v, word) for v, words in enumerate(new) for word in words.keys() - known[v].keys()]
-            ids_of = self.encode_words([word for _, word in missing], dropout, [keys[v] for v, _ in missing])
-            for (v, word), ids in zip(missing, ids_of, strict=True):
-                known[v][word] = ids
-            found = []
-            for pieces in cut:
-                spelled = []
-                for turn, words in pieces:
-                    ids: list[bytes] = [b""] * len(words)
-                    for v in range(min(variants, len(words))):
-                        ids[v::variants] = map(known[(turn + v) % variants].__getitem__, words[v::variants])
-                    spelled.append(b"".join(ids))
-                found.append(np.frombuffer(literal.join(spelled), np.int32))
-            return found
+                    words += words_in(("" if place else MARK) + part.replace(" ", MARK))
+                    ends.append(len(words))
+                cut.append((first, ends))
+                places = np.arange(len(words) - first)
+                keys.append(keyed_hashes(np.full(len(places), keyed_hash(seed & MASK, key & MASK), np.uint64), places))
+            word_keys, ids = np.concatenate(keys), []
+            for at in range(0, len(words), LOOKED_UP):
+                ids += spell(words[at:at + LOOKED_UP], word_keys[at:at + LOOKED_UP])
+            return [np.frombuffer(literal.join(b"".join(ids[a:b]) for a, b in zip([first, *ends], ends, strict=False)), np.int32)
+                    for first, ends in cut]
 
         return encode
 
