@@ -14,7 +14,7 @@ from timebill.llm.language_id import drop_unknown_languages, fit_language_id, pr
 from timebill.llm.merge_dropout import encode_texts, keyed_hash
 from timebill.llm.quality import fit_quality, score_quality
 from timebill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from timebill.llm.training_order import END, FILL, feistel_slots, read_sequences, training_shards
+from timebill.llm.training_order import feistel_slots, read_sequences, training_shards
 from timebill.session import Stash
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "▁ ▁▁x", "\x00\t", "日本語 😀 tekst", "word " * 30_000, "x" * 50_000]
@@ -168,27 +168,31 @@ def test_slots_are_a_permutation(total):
     assert total < 64 or slots.tolist() != feistel_slots(np.arange(total), total, 4).tolist()
 
 
-def test_shards_hold_every_text_and_resume_anywhere(spark, odd, tmp_path):
-    shards = training_shards(odd, Stash(spark, "llm-tests"), key=5, length=64, per_shard=100)
+@pytest.mark.parametrize("size", [2, 4])
+def test_shards_hold_every_text_and_resume_anywhere(spark, odd, pieces, tmp_path, size):
+    end, fill, stride = pieces.end_id, pieces.fill_id, 64 * size
+    encoded = encode_texts(odd, pieces, dropout=0)
+    shards = training_shards(encoded, Stash(spark, "llm-tests"), end, fill, size, key=5, length=64, per_shard=100)
     shards.write.parquet(str(tmp_path / "shards"))
     rows = spark.read.parquet(str(tmp_path / "shards")).orderBy("shard").collect()
-    assert all(len(r.data) == r.n_sequences * 64 and r.first_slot == r.shard * 100 for r in rows)
+    assert all(len(r.data) == r.n_sequences * stride and r.first_slot == r.shard * 100 for r in rows)
     assert all(r.n_sequences == 100 for r in rows[:-1])
     held = {}
     for r in rows:
         for i, place in enumerate(zip(r.doc_ids, r.pieces, strict=True)):
-            held[place] = bytes(r.data[64 * i:64 * i + 64])
+            held[place] = bytes(r.data[stride * i:stride * (i + 1)])
     texts = {}
     for (doc, _), data in sorted(held.items(), key=lambda x: (x[0][0] is None, x[0])):
         texts[doc] = texts.get(doc, b"") + data
     want = {i: text for i, text in enumerate(ODD_TEXTS) if text is not None} | {None: "b"}
-    assert {doc: data.rstrip(bytes([FILL]))[:-1].decode() for doc, data in texts.items()} == want
-    assert all(data.rstrip(bytes([FILL]))[-1] == END for data in texts.values())
+    ids = {doc: np.trim_zeros(np.frombuffer(data, f"<u{size}").astype(int) - fill, "b") + fill for doc, data in texts.items()}
+    assert {doc: pieces.decode(found[:-1]) for doc, found in ids.items()} == want
+    assert all(found[-1] == end for found in ids.values()) and max(found.max() for found in ids.values()) > 255
     everything = b"".join(bytes(r.data) for r in rows)
-    part = read_sequences(spark, str(tmp_path / "shards"), 150, 120, 64, 100).orderBy("slot").collect()
+    part = read_sequences(spark, str(tmp_path / "shards"), 150, 120, 64, 100, size).orderBy("slot").collect()
     assert [r.slot for r in part] == list(range(150, 270))
-    assert b"".join(bytes(r.tokens) for r in part) == everything[150 * 64:270 * 64]
-    assert training_shards(odd.limit(0), Stash(spark, "llm-tests")).count() == 0
+    assert b"".join(bytes(r.tokens) for r in part) == everything[150 * stride:270 * stride]
+    assert training_shards(encoded.limit(0), Stash(spark, "llm-tests"), end, fill).count() == 0
 
 
 # Made-up pages: the first kind marks its article, the second does not.

@@ -100,6 +100,9 @@ class PieceVocabulary:
     pieces: list[str]
     ranks: dict[str, int]
     byte_ids: list[int]
+    #: The end of a document, and filling: ids that no text is encoded to.
+    end_id: int
+    fill_id: int
 
     @staticmethod
     def load(model_file: str) -> PieceVocabulary:
@@ -116,7 +119,8 @@ class PieceVocabulary:
         if any(MARK in pieces[i].lstrip(MARK) for i in plain):
             raise ValueError(f"{model_file} has pieces that reach over a word mark")
         plain.sort(key=lambda i: -model.get_score(i))
-        return PieceVocabulary(pieces, {pieces[i]: rank for rank, i in enumerate(plain)}, byte_ids)
+        fill = model.pad_id() if model.pad_id() >= 0 else model.unk_id()
+        return PieceVocabulary(pieces, {pieces[i]: rank for rank, i in enumerate(plain)}, byte_ids, model.eos_id(), fill)
 
     @cached_property
     def ids(self) -> dict[str, int]:

@@ -1,6 +1,6 @@
 """Token sequences in training order, in binary shards of fixed stride.
 
-Texts become byte tokens and are cut into sequences of one length. A keyed Feistel permutation gives every sequence
+The token ids of each document are cut into sequences of one length. A keyed Feistel permutation gives every sequence
 its global slot, so the order is random, the same for equal keys, and needs no sort of random numbers. Shards hold
 equal numbers of neighbouring slots. The sequence of any slot lies at a place that arithmetic gives, so a reader can
 stop and resume anywhere.
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from timebill.session import Stash
 
-#: Token ids are the bytes of UTF-8. These two never occur in it: end of a document, and filling after it.
-END, FILL = 0xFF, 0xFE
 ROUNDS = 6
 #: Neighbouring shards that one task writes.
 SHARDS_TOGETHER = 16
@@ -48,48 +46,65 @@ def feistel_slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def first_sequences(docs: DataFrame, length: int, stash: Stash) -> tuple[DataFrame, int]:
-    """(doc_id, text_hash, first): the number of each document's first sequence, in doc_id order; and their total.
+def first_sequences(docs: DataFrame, stash: Stash) -> tuple[DataFrame, int]:
+    """(doc_id, ids_hash, first): the number of each document's first sequence, in doc_id order; and their total.
 
     Range partitions are written with their number, so counting them and numbering their rows see the same partitions.
     """
-    sizes = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"),
-        F.ceil((F.octet_length("text") + 1) / length).cast("long").alias("sequences")).distinct()
-    parts = stash(sizes.repartitionByRange("doc_id", "text_hash").withColumn("part", F.spark_partition_id()), "sequence-counts")
+    sizes = docs.select("doc_id", "ids_hash", "sequences").distinct()
+    parts = stash(sizes.repartitionByRange("doc_id", "ids_hash").withColumn("part", F.spark_partition_id()), "sequence-counts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.groupBy("part").agg(F.sum("sequences").alias("held")).select(
         "part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("part").orderBy("doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("part").orderBy("doc_id", "ids_hash").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each written partition, so the broadcast side stays small at any size of the input.
     firsts = parts.withColumn("inside", F.coalesce(F.sum("sequences").over(inside), F.lit(0))).join(
-        F.broadcast(offsets), "part").select("doc_id", "text_hash", (F.col("inside") + F.col("offset")).alias("first"))
+        F.broadcast(offsets), "part").select("doc_id", "ids_hash", (F.col("inside") + F.col("offset")).alias("first"))
     return firsts, parts.agg(F.sum("sequences")).first()[0] or 0
 
 
-def training_shards(docs: DataFrame, stash: Stash, key: int = 0, length: int = 1024, per_shard: int = 1024) -> DataFrame:
-    """One row per shard: shard, first_slot, n_sequences, doc_ids, pieces and data.
+def training_shards(docs: DataFrame, stash: Stash, end: int, fill: int, token_bytes: int = 2, key: int = 0,
+                    length: int = 1024, per_shard: int = 1024) -> DataFrame:
+    """One row per shard of the token ids in ``docs`` (doc_id and ids): shard, first_slot, n_sequences, doc_ids, pieces and data.
 
-    ``data`` holds n_sequences * length tokens of one byte, the sequence of slot s at (s - first_slot) * length.
-    ``doc_ids`` and ``pieces`` tell which piece of which document each one is. Null texts have no sequence, an empty
-    text has one with the end mark alone. Rows that repeat both doc_id and text are one document.
+    ``data`` holds n_sequences * length ids as unsigned little-endian numbers of ``token_bytes`` (2 or 4), the sequence
+    of slot s from id (s - first_slot) * length on. The id ``end`` follows each document and ``fill`` fills up its last
+    sequence. ``doc_ids`` and ``pieces`` tell which piece of which document each sequence is. Null ids have no sequence,
+    an empty list has one with the end mark alone. Rows that repeat both doc_id and ids are one document.
     """
-    firsts, total = first_sequences(docs, length, stash)
-    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
-    placed = texts.alias("t").join(firsts.alias("f"), F.col("t.doc_id").eqNullSafe(F.col("f.doc_id")) & (
-        F.col("t.text_hash") == F.col("f.text_hash"))).select("t.doc_id", "t.text", "f.first")
+    kind = np.dtype(f"<u{token_bytes}")
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = []
+            for row in batch.column(1):
+                ids = row.values.to_numpy()
+                if len(ids) and not 0 <= ids.min() <= ids.max() <= np.iinfo(kind).max:
+                    raise ValueError(f"token ids from {ids.min()} to {ids.max()} do not fit in {token_bytes} bytes")
+                tokens.append(ids.astype(kind).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
+
+    # Written once, since both the numbering and the shards read them.
+    known = stash(docs.where("ids is not null").select("doc_id", "ids").mapInArrow(narrow, "doc_id bigint, tokens binary").select(
+        "doc_id", "tokens", F.xxhash64("tokens").alias("ids_hash"),
+        F.ceil((F.octet_length("tokens") / token_bytes + 1) / length).cast("long").alias("sequences")), "token-ids")
+    firsts, total = first_sequences(known, stash)
+    placed = known.alias("t").join(firsts.alias("f"), F.col("t.doc_id").eqNullSafe(F.col("f.doc_id")) & (
+        F.col("t.ids_hash") == F.col("f.ids_hash"))).select("t.doc_id", "t.tokens", "f.first")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, first in zip(*batch.columns, strict=True):
-                tokens = text.as_py().encode("utf-8", "replace") + bytes([END])
-                count = -(-len(tokens) // length)
-                tokens = tokens.ljust(count * length, bytes([FILL]))
+            for doc, tokens, first in zip(*batch.columns, strict=True):
+                ids = np.frombuffer(tokens.as_py(), kind)
+                count = len(ids) // length + 1
+                padded = np.full(count * length, fill, kind)
+                padded[:len(ids)], padded[len(ids)] = ids, end
+                tokens, stride = padded.tobytes(), length * token_bytes
                 slots = feistel_slots(first.as_py() + np.arange(count), total, key)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(slots // per_shard), pa.array(slots), pa.array([doc.as_py()] * count, pa.int64()),
                      pa.array(np.arange(count, dtype=np.int32)),
-                     pa.array([tokens[i:i + length] for i in range(0, len(tokens), length)], pa.binary())],
+                     pa.array([tokens[i:i + stride] for i in range(0, len(tokens), stride)], pa.binary())],
                     ["shard", "slot", "doc_id", "piece", "tokens"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +138,7 @@ def training_shards(docs: DataFrame, stash: Stash, key: int = 0, length: int = 1
 
 
 def read_sequences(spark: SparkSession, path: str, first: int, count: int, length: int = 1024,
-                   per_shard: int = 1024) -> DataFrame:
+                   per_shard: int = 1024, token_bytes: int = 2) -> DataFrame:
     """(slot, tokens) of ``count`` slots from ``first`` on, read from shards written as Parquet to ``path``.
 
     Only the shards that hold these slots are read.
@@ -131,5 +146,5 @@ def read_sequences(spark: SparkSession, path: str, first: int, count: int, lengt
     held = spark.read.parquet(path).where(F.col("shard").between(first // per_shard, (first + count - 1) // per_shard))
     slots = held.select("first_slot", "data", F.posexplode(F.sequence(F.lit(0), F.col("n_sequences") - 1)).alias("pos", "place"))
     return slots.select((F.col("first_slot") + F.col("place")).alias("slot"),
-                        F.substring("data", F.col("place") * length + 1, F.lit(length)).alias("tokens")).where(
+                        F.substring("data", F.col("place") * length * token_bytes + 1, F.lit(length * token_bytes)).alias("tokens")).where(
         F.col("slot").between(first, first + count - 1))
