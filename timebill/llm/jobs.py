@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebill.llm import (decontamination, embedding_dedup, html_content, language_id, merge_dropout, quality, simhash,
-                          toxicity, training_order, url_filter)
+from timebill.llm import (best_fit_packing, decontamination, embedding_dedup, html_content, language_id, merge_dropout, quality,
+                          simhash, token_alignment, toxicity, training_order, url_filter, whitening)
 from timebill.llm.texts import bucket_of
 from timebill.session import Stash
 
@@ -23,16 +23,21 @@ URL_RULES = [
     url_filter.UrlRule("allow", "com", "/fr/"),
     url_filter.UrlRule("block", "com", "/de/"),
 ]
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, BYTE_MODEL, WORD_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, which the variable TOKENIZER_DIR names by default. Every machine needs a copy."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_vocabulary(folder: str | None = None) -> merge_dropout.PieceVocabulary:
-    """The SentencePiece vocabulary in ``folder``, which the variable TOKENIZER_DIR names by default."""
-    return merge_dropout.PieceVocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """The SentencePiece vocabulary in ``folder``, as ``tokenizer_file`` finds it."""
+    return merge_dropout.PieceVocabulary.load(tokenizer_file(PIECE_MODEL, folder))
 
 
 def outside_fold(folds: int, fold: int):
@@ -108,3 +113,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"), outside_fold(4, 2))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", _held_out(4, 2), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align on every document."""
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file(BYTE_MODEL), tokenizer_file(PIECE_MODEL),
+                                         Stash(spark, "token-alignment"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four components of greatest variance, decorrelated and of unit variance."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), Stash(spark, "whitening"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens: the place of every piece."""
+    packed = best_fit_packing.pack_documents(table(spark, folder, "documents"), tokenizer_file(WORD_MODEL), Stash(spark, "packing"))
+    return packed.drop("tokens")
