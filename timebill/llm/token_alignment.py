@@ -28,7 +28,7 @@ from timebill.llm.word_segments import SegmentMemory, text_runs, words_with_blan
 from timebill.session import Stash
 
 #: Bytes of text in a chunk.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 #: An id pair is the first id shifted by so many bits, and the second.
 ID_BITS = 20
 

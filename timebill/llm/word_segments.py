@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Segments that a task remembers at a time.
-REMEMBERED = 400_000
+#: Segments that a task remembers at a time, and that it works out at a time.
+REMEMBERED, AT_ONCE = 200_000, 10_000
 #: Bytes of text that are handled at a time.
 TOGETHER = 1 << 20
 
@@ -49,7 +49,9 @@ class SegmentMemory:
             new = set().union(*texts)
         if new:
             segments = sorted(new)
-            self.known.update(zip(segments, self.make(segments), strict=True))
+            for at in range(0, len(segments), AT_ONCE):
+                part = segments[at:at + AT_ONCE]
+                self.known.update(zip(part, self.make(part), strict=True))
         return self.known.__getitem__
 
 
