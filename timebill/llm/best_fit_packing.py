@@ -13,7 +13,9 @@ back, whatever their number.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,8 @@ CAPACITY = 2048
 END_ID = 0
 #: Pieces of a block, islands that pack it, packings of an island, and turns of its life.
 BLOCK_PIECES, ISLANDS, POPULATION, EPOCHS, GENERATIONS = 4096, 3, 4, 2, 6
+#: Words whose ids a task remembers, about 200 bytes each.
+REMEMBERED = 800_000
 #: One of so many sequences of a block, the emptiest, is packed again with those of other blocks.
 AGAIN = 16
 
@@ -42,7 +46,11 @@ def word_encoder(tokenizer_file: str):
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = [array("I", found.ids) for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if sys.byteorder == "big":
+            for numbers in ids:
+                numbers.byteswap()
+        return [numbers.tobytes() for numbers in ids]
 
     return encode
 
@@ -58,7 +66,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer_file)
-        memory = SegmentMemory(lambda: encode)
+        memory = SegmentMemory(lambda: encode, REMEMBERED)
         for batch in batches:
             for part in text_runs(batch, 1):
                 texts = [words_between_blanks(text) for text in part.column(1).to_pylist()]

@@ -43,7 +43,7 @@ class SegmentMemory:
 
     def learn(self, texts: list[list[str]]) -> Callable[[str], object]:
         """A lookup that holds every segment of these texts."""
-        new = set().union(*texts).difference(self.known)
+        new = {segment for text in texts for segment in text if segment not in self.known}
         if self.known and len(self.known) + len(new) > self.most:
             self.known, self.make = {}, self.start()
             new = set().union(*texts)
