@@ -79,16 +79,16 @@ def _rows(df):
 def test_stream_equals_batch_with_restart_and_replay(spark, sf_small, run):
     ranked = _parts(spark, sf_small, 3)
     src = tempfile.mkdtemp(prefix="timebill-stream-src-")
-    for i in (1, 2, 3):
-        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(src)
     base = tempfile.mkdtemp(prefix="timebill-stream-")
     layout = StreamLayout(f"{base}/out", f"{base}/checkpoint")
     tables = load_tables(spark, sf_small)
-    # One file per micro-batch; a second start finds nothing new and leaves the tables as they are.
-    for _ in range(2):
-        q = start_posting_stream(spark, src, tables, layout, max_files_per_trigger=1)
-        q.awaitTermination()
-        assert q.exception() is None
+    for i in (1, 2, 3):
+        # One micro-batch for each start, the last start finds nothing new and leaves the tables as they are.
+        ranked.where(F.col("_part") == i).drop("_part").write.mode("append").parquet(src)
+        for _ in range(2 if i == 3 else 1):
+            q = start_posting_stream(spark, src, tables, layout)
+            q.awaitTermination()
+            assert q.exception() is None
     before = _rows(final_table(spark, layout, "budget_line"))
     # Replaying a committed batch rewrites the same rows.
     second = ranked.where(F.col("_part") == 2).drop("_part")
@@ -128,7 +128,7 @@ def test_stream_passes_over_a_half_written_batch(spark, sf_small, tmp_path, run)
         spark.read.parquet(f"{sf_small}/{table}.parquet").repartition(parts).write.parquet(str(tmp_path / f"{table}.parquet"))
     layout = StreamLayout(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     # Made up for the test: what a crash in the middle of a write leaves, a part file and no end mark.
-    torn = tmp_path / "out" / "budget_line" / "batch_id=0" / "attempt=0"
+    torn = tmp_path / "out" / "budget_line" / "run=0" / "attempt=0"
     torn.mkdir(parents=True)
     (torn / "part-0.parquet").write_bytes(b"PAR1 torn")
     query = start_posting_stream(spark, str(tmp_path / "time_groups.parquet"), load_tables(spark, str(tmp_path)), layout)

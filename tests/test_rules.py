@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from timebill.config import PostingParams
-from timebill.functions.formulas import compile_formula
+from timebill.functions.formulas import compile_formula, evaluate_batch
 from timebill.operators import discounts as D
 from timebill.operators import intake as I
 from timebill.operators import narratives as N
@@ -114,10 +114,19 @@ def test_formulas(spark):
 
 def test_formula_grammar_rejects_python_names():
     assert compile_formula("__import__('os')") is None
-    assert compile_formula("@ * 1e-1") is None
     assert compile_formula("(@ + 1) * 2") is not None
 
 
+def test_numbers_with_exponents():
+    import pandas as pd
+
+    cases = [("@*1e-1", 8.0), ("2,5E+2 * @ / 8 + 2", 2502.0), ("@ * .5e1", 400.0), ("1.e2 - @", 20.0), ("exp(0)*@", 80.0), ("1e0*exp(0)", 1.0),
+             ("1e * @", None), ("1e1.5 * @", None), ("1 e1", None), ("e1", None), ("1e1e1", None), ("2exp(0)", None), ("1e+", None), ("1e999", None), ("@e1", None)]
+    found = evaluate_batch(pd.Series([text for text, _ in cases]), pd.Series([80.0] * len(cases)))
+    for (text, want), got in zip(cases, found, strict=True):
+        assert (got != got) if want is None else got == want, text
+
+
 def charged(spark, rows):
     """Requests (hours, rate, tier type, formula) priced by the discount and money steps."""
     data = [(f"g{i}", 0, Decimal(h), Decimal(r), t, f) for i, (h, r, t, f) in enumerate(rows)]
@@ -125,8 +134,8 @@ def charged(spark, rows):
         data, "group_id string, tag_pos int, chargeable_hours decimal(8,2), rate decimal(15,2), "
               "discount_type int, formula string")
     priced = D.with_gross(df.drop("discount_type", "formula"))
-    tiers = df.where(F.col("discount_type").isNotNull()).select(
-        "group_id", "tag_pos", F.lit(1).cast("bigint").alias("discount_id"), "formula", "discount_type")
+    tiers = D.with_gross(df).where(F.col("discount_type").isNotNull()).select(
+        "group_id", "tag_pos", "gross", F.lit(1).cast("bigint").alias("discount_id"), "formula", "discount_type")
     return {r.group_id: r for r in D.charge_metrics(D.total_charge(priced, tiers)).collect()}
 
 

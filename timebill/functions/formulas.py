@@ -1,8 +1,8 @@
 """Evaluation of stored discount formulas.
 
 A tier's formula is text such as ``@ * 0,05`` or ``x / 8 + 2``: ``@`` or
-``x`` is the gross amount, ``,`` may be the decimal point, and the
-operators are ``+ - * / %``, unary minus, brackets and the one-argument
+``x`` is the gross amount, ``,`` may be the decimal point, a number may end
+in an exponent such as ``e-1``, and the operators are ``+ - * / %``, unary minus, brackets and the one-argument
 functions ``abs sqrt floor ceil exp log`` (natural log). Values are
 doubles. Anything else is invalid: blank text, ``^``, implicit products
 such as ``0.1@``, comment marks, unknown names, division or remainder by
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 # Allowed one-argument functions and their numpy counterparts.
 FUNCTIONS = {"abs": np.abs, "sqrt": np.sqrt, "floor": np.floor, "ceil": np.ceil, "exp": np.exp, "log": np.log}
 
-_TOKEN = re.compile(r"\s*(?:(?P<num>\d+(?:[.,]\d*)?|[.,]\d+)|(?P<fn>abs|sqrt|floor|ceil|exp|log)"
+_TOKEN = re.compile(r"\s*(?:(?P<num>(?:\d+(?:[.,]\d*)?|[.,]\d+)(?:[eE][+-]?\d+)?)|(?P<fn>abs|sqrt|floor|ceil|exp|log)"
                     r"|(?P<var>[@x])|(?P<op>[-+*/%()]))")
 _COMMENT_MARKS = ("--", "/*", "*/", "//")
 

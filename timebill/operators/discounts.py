@@ -119,12 +119,14 @@ def apply_price_formulas(df: DataFrame, formula: str = "formula", gross: str = "
 def total_charge(priced: DataFrame, tiers: DataFrame) -> DataFrame:
     """Net charge per request: 0 at a zero rate, else gross less a discount or plus a markup.
 
+    ``tiers`` holds the reached tier of the requests that have one, with their gross amount.
+
     Adds ``net`` (unrounded), ``bad_discount`` and ``_adj_overflow``; the
     tier's columns come along for the metrics and the ledger.
     """
-    t = tiers.select("group_id", "tag_pos", "discount_id", "formula", "discount_type", F.lit(True).alias("_tier"))
+    # Only requests with a tier pass through the formulas, which run in Python.
+    t = apply_price_formulas(tiers).select("group_id", "tag_pos", "discount_id", "formula", "discount_type", "adjustment", "valid", F.lit(True).alias("_tier"))
     x = priced.join(t, ["group_id", "tag_pos"], "left")
-    x = apply_price_formulas(x.withColumn("_fg", F.when(F.col("_tier"), F.col("gross"))), "formula", "_fg")
     adj = as_decimal(F.col("adjustment"))
     x = x.withColumn("_adj", adj)
     has_tier = F.coalesce(F.col("_tier"), F.lit(False))
@@ -140,7 +142,7 @@ def total_charge(priced: DataFrame, tiers: DataFrame) -> DataFrame:
     return (x.withColumn("bad_discount", F.coalesce(bad, F.lit(False)))
             .withColumn("net", net)
             .withColumn("_adj_overflow", adj_overflow)
-            .drop("_fg", "_adj", "_tier", "adjustment", "valid"))
+            .drop("_adj", "_tier", "adjustment", "valid"))
 
 
 def charge_metrics(charged: DataFrame) -> DataFrame:

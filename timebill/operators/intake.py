@@ -28,7 +28,7 @@ EMAIL_LIKE = r"^[^@]*@[^@]+@*$"
 MESSAGE_COLUMNS = ("posted_at", "description", "total_duration_secs", "narrative_type", "user", "tags", "time_rows")
 
 #: The facts that a posting run needs of each group.
-POSTING_FACTS = ("rtags", "row_count", "work_code", "external_id", "user_email", "worked_secs", "worked_hours",
+POSTING_FACTS = ("rtags", "row_count", "work_code", "codes_seen", "external_id", "user_email", "worked_secs", "worked_hours",
                  "chargeable_secs", "chargeable_hours", "activity_start", "activity_date")
 
 
@@ -64,12 +64,18 @@ def _group_work_code(codes: Column) -> Column:
     return F.when((F.size(codes) == 1) & only.isNotNull() & (only != ""), only)
 
 
+def _codes_seen(codes: Column) -> Column:
+    """The different codes as text, where a missing one is ``null`` and an empty one shows as nothing."""
+    return F.array_join(F.array_sort(F.array_distinct(codes)), ", ", "null")
+
+
 def _utc_hour(hour: Column) -> tuple[Column, ...]:
     """Split a packed ``yyyyMMddHH`` int into year, month, day and hour."""
     return (F.floor(hour / 1000000), F.floor(hour / 10000) % 100, F.floor(hour / 100) % 100, hour % 100)
 
 
-def _hour_instant(hour: Column) -> Column:
+def hour_instant(hour: Column) -> Column:
+    """The instant that a packed UTC hour names; NULL if it names none."""
     y, mo, d, h = _utc_hour(hour)
     return F.when(hour >= 0, F.try_make_timestamp(y, mo, d, h, F.lit(0), F.lit(0), F.lit("UTC")))
 
@@ -93,6 +99,7 @@ def group_facts(groups: DataFrame, params: PostingParams) -> DataFrame:
         groups
         .withColumn("rtags", _relevant(F.col("tags"), params))
         .withColumn("work_code", _group_work_code(F.col("time_rows.activity_type_code")))
+        .withColumn("codes_seen", F.when(F.col("work_code").isNull(), _codes_seen(F.col("time_rows.activity_type_code"))))
         .withColumn("row_count", F.size(hours))
         .withColumn("worked_secs", worked)
         .withColumn("weighting", weighting)
@@ -110,7 +117,7 @@ def group_facts(groups: DataFrame, params: PostingParams) -> DataFrame:
         .withColumn("worked_hours", secs_to_hours(F.col("worked_secs")))
         .withColumn("chargeable_hours", secs_to_hours(F.col("chargeable_secs")))
         .withColumn("activity_start_utc", start_utc)
-        .withColumn("activity_start", F.array_min(F.transform(hours, _hour_instant)))
+        .withColumn("activity_start", F.array_min(F.transform(hours, hour_instant)))
         .withColumn("activity_date", F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(params.zone),
                                                                   F.col("activity_start_utc"))))
     )

@@ -48,11 +48,10 @@ def case_categories(cases: DataFrame, case_types: DataFrame, categories: DataFra
     (its value or NULL per field; own or default state), so the match is a
     hash join against the small category table rather than an OR predicate.
     """
-    types = F.broadcast(case_types.select("case_type_id", F.col("case_master_id").alias("_master")))
-    defaults = F.broadcast(
-        case_types.select(F.col("case_type_id").alias("_dmaster"), F.explode("default_states").alias("d"))
-        .groupBy("_dmaster", F.col("d.state_id").alias("_dstate"))
-        .agg(F.min("d.def_state_id").alias("_def_state")))
+    types = case_types.select("case_type_id", F.col("case_master_id").alias("_master"))
+    defaults = (case_types.select(F.col("case_type_id").alias("_dmaster"), F.explode("default_states").alias("d"))
+                .groupBy("_dmaster", F.col("d.state_id").alias("_dstate"))
+                .agg(F.min("d.def_state_id").alias("_def_state")))
     typed = (cases.select("case_id", "case_type_id", "state_id", "application_type_id", "service_level_id")
              .join(types, "case_type_id")
              .join(defaults, (F.col("_master") == F.col("_dmaster")) & (F.col("state_id") == F.col("_dstate")),
@@ -70,7 +69,7 @@ def case_categories(cases: DataFrame, case_types: DataFrame, categories: DataFra
             & F.col("cat.state_id").eqNullSafe(F.col("k_state"))
             & F.col("cat.application_type_id").eqNullSafe(F.col("k_app"))
             & F.col("cat.service_level_id").eqNullSafe(F.col("k_level")))
-    return (expanded.join(F.broadcast(cat), cond)
+    return (expanded.join(cat, cond)
             .select("case_id", F.col("cat.case_category_id").alias("case_category_id"),
                     F.col("cat.case_category_level").alias("case_category_level")))
 
@@ -239,25 +238,33 @@ def name_case_roles(case_roles: DataFrame, actors: DataFrame) -> DataFrame:
 
 
 def person_rate(requests: DataFrame, persons: DataFrame, ncr: DataFrame) -> DataFrame:
-    """A fee earner's special rate for the case and code, if one applies."""
+    """A fee earner's special rate for the case and code, if one applies.
+
+    Rates that hold for any client are reduced to the best for each login and work code, and for each login, before they
+    meet the requests. A client's own rates meet the few clients of a request's case. So a busy fee earner's requests
+    are never paired with all of their rates.
+    """
     rates = (persons.select(F.lower("login_id").alias("_lk"), F.explode("rates").alias("r"))
              .select("_lk", "r.*"))
     named = ncr.select("name_id").distinct().withColumn("_named", F.lit(True))
     rates = rates.join(named, "name_id", "left")
     reqs = requests.select(*REQUEST).distinct().withColumn("_lk", F.lower("login"))
-    cand = reqs.join(rates, (reqs["_lk"] == rates["_lk"])
-                     & (rates["work_code_id"].isNull() | (rates["work_code_id"] == reqs["work_code"])))
-    cand = cand.select(*[reqs[c] for c in REQUEST], "rate_id", "work_code_id", "hourly_rate", "name_id",
-                       "role_type_id", "currency", "_named")
-    general = cand.where((F.col("name_id").isNull() | F.col("_named").isNull()) & F.col("role_type_id").isNull())
-    roles = ncr.select(F.col("name_id").alias("_n"), F.col("case_id").alias("_c"), F.col("role_type_id").alias("_r"))
-    specific = cand.where(F.col("_named")).join(
-        roles, (F.col("name_id") == F.col("_n")) & (F.col("case_id") == F.col("_c"))
-        & (F.col("role_type_id").isNull() | (F.col("role_type_id") == F.col("_r"))), "left_semi")
+    found = ["rate_id", "work_code_id", "hourly_rate", "name_id", "role_type_id", "currency"]
+    anyone = rates.where((F.col("name_id").isNull() | F.col("_named").isNull()) & F.col("role_type_id").isNull())
+    first = F.min_by(F.struct(*found), F.struct(F.col("name_id").isNull(), "rate_id")).alias("_r")
+    by_code = anyone.where(F.col("work_code_id").isNotNull()).groupBy("_lk", F.col("work_code_id").alias("work_code")).agg(first)
+    by_login = anyone.where(F.col("work_code_id").isNull()).groupBy("_lk").agg(first)
+    roles = ncr.select("case_id", F.col("name_id").alias("_n"), F.col("role_type_id").alias("_role"))
+    own = reqs.join(roles, "case_id").join(rates.where(F.col("_named")).withColumnRenamed("_lk", "_rk"),
+                                           (F.col("_lk") == F.col("_rk")) & (F.col("_n") == F.col("name_id")))
+    own = own.where((F.col("role_type_id").isNull() | (F.col("role_type_id") == F.col("_role")))
+                    & (F.col("work_code_id").isNull() | (F.col("work_code_id") == F.col("work_code"))))
     order = [F.col("role_type_id").desc_nulls_last(), F.col("work_code_id").isNull().asc(),
              F.col("name_id").isNull().asc(), F.col("rate_id").asc()]
     w = Window.partitionBy(*REQUEST).orderBy(*order)
-    return (general.unionByName(specific)
+    return (own.select(*REQUEST, *found)
+            .unionByName(reqs.join(by_code, ["_lk", "work_code"]).select(*REQUEST, "_r.*"))
+            .unionByName(reqs.join(by_login, "_lk").select(*REQUEST, "_r.*"))
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select(*REQUEST, "rate_id", "hourly_rate", "currency"))
 
@@ -273,7 +280,7 @@ def person_default_rate(persons: DataFrame) -> DataFrame:
 def rate_cascade(requests: DataFrame, wc_rate: DataFrame, pl_rate: DataFrame, p_rate: DataFrame,
                  default_rate: DataFrame) -> DataFrame:
     """The first rate among the four levels; zero stops the search, a NULL price fails it."""
-    l1 = F.broadcast(wc_rate.select(F.col("work_code_id").alias("work_code"), F.col("rate").alias("_r1")))
+    l1 = wc_rate.select(F.col("work_code_id").alias("work_code"), F.col("rate").alias("_r1"))
     l2 = pl_rate.select(*REQUEST, F.col("price").alias("_r2"), F.col("currency_id").alias("_c2"),
                         F.lit(True).alias("_has2"))
     l3 = p_rate.select(*REQUEST, F.col("hourly_rate").alias("_r3"), F.col("currency").alias("_c3"),

@@ -24,6 +24,7 @@ from timebill.operators import rates as R
 from timebill.operators.narratives import with_narratives
 from timebill.sources.conformance import require_conformance
 from timebill.session import Stash, lazy, new_run_dir
+from timebill.sources.messages import parse_messages
 from timebill.sources.tables import BillingTables, load_tables
 
 SUCCESS, PERMANENT, TRANSIENT = "SUCCESS", "PERMANENT_FAILURE", "TRANSIENT_FAILURE"
@@ -101,7 +102,7 @@ def _message() -> Column:
     r = F.col("reason")
     return (F.when(r == I.NO_TAGS, F.lit("no tag on the case folder path"))
             .when(r == I.NO_ROWS, F.lit("the group has no time rows"))
-            .when(r == I.BAD_WORK_CODE, F.lit("time rows have mixed or missing work codes"))
+            .when(r == I.BAD_WORK_CODE, F.concat(F.lit("time rows have mixed or missing work codes: "), F.col("codes_seen")))
             .when(r == I.UNKNOWN_USER, F.concat(F.lit("unknown user: "), F.coalesce("external_id", F.lit("null"))))
             .when(r == I.UNKNOWN_CASE, F.concat(F.lit("unknown cases: "), F.col("_unknown_names")))
             .when(r == NULL_PRICE, F.concat(F.lit("price list row without a price for case "), F.col("_f_name")))
@@ -117,7 +118,7 @@ def outcomes(checked: DataFrame, requests: DataFrame, failures: DataFrame) -> Da
     unknown = I.unknown_tag_report(requests).select("group_id", F.col("names").alias("_unknown_names"))
     names = requests.select("group_id", F.col("tag_pos").alias("failing_tag_pos"), F.col("name").alias("_f_name"))
     fails = failures.select("group_id", "failing_tag_pos", F.col("reason").alias("_req_reason"))
-    x = (checked.select("group_id", "external_id", "login", F.col("reason").alias("_intake"))
+    x = (checked.select("group_id", "external_id", "login", "codes_seen", F.col("reason").alias("_intake"))
          .join(unknown, "group_id", "left")
          .join(fails, "group_id", "left")
          .join(names, ["group_id", "failing_tag_pos"], "left"))
@@ -150,6 +151,12 @@ class PostingRun:
         self._memo: dict[str, DataFrame] = {}
         self.stages: dict[str, DataFrame] = {}
 
+    def at(self, as_of: dt.datetime) -> PostingRun:
+        """The same messages posted at another date. What doesn't depend on prices is shared."""
+        other = PostingRun(self.t, replace(self.params, as_of=as_of), self.existing_lines, self._stash)
+        other._memo = {"checked": self.checked, "requests": self.requests}
+        return other
+
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._memo:
             self._memo[name] = self._stash(build(), name)
@@ -207,21 +214,26 @@ class PostingRun:
             return L.budget_line_sequence(self.charged.join(ok, "group_id", "left_semi"), self.existing_lines)
         return self._once("posted", build)
 
-    def _with_narrative(self, name: str) -> DataFrame:
-        """The posted requests with one narrative, made from the messages of their groups alone."""
-        messages = self.t.time_groups.join(self.posted.select("group_id"), "group_id", "left_semi")
-        texts = with_narratives(I.group_facts(I.distinct_groups(messages), self.params),
-                                summary=self.params.add_summary, override=self.params.comment_override,
-                                total_col="total_secs")
-        return self.posted.join(texts.select("group_id", name), "group_id")
+    @property
+    def narratives(self) -> DataFrame:
+        """The texts of the groups that post, made once for both ledgers. Only these groups' messages are shuffled."""
+        def build():
+            messages = self.t.time_groups.join(self.posted.select("group_id"), "group_id", "left_semi")
+            texts = with_narratives(I.group_facts(I.distinct_groups(messages), self.params), summary=self.params.add_summary,
+                                    override=self.params.comment_override, total_col="total_secs")
+            # Without a summary both texts are equal: keep one.
+            own = ["registration_narrative"] if self.params.add_summary else []
+            return texts.select("group_id", "charge_narrative", *own)
+        return self._once("narratives", build)
 
     @property
     def budget_lines(self) -> DataFrame:
-        return L.budget_lines(self._with_narrative("charge_narrative"), self.params, comment="charge_narrative")
+        return L.budget_lines(self.posted.join(self.narratives, "group_id"), self.params, comment="charge_narrative")
 
     @property
     def time_registrations(self) -> DataFrame:
-        return L.time_registrations(self._with_narrative("registration_narrative"), self.params)
+        lines, name = self.posted.join(self.narratives, "group_id"), "registration_narrative"
+        return L.time_registrations(lines if name in lines.columns else lines.withColumn(name, F.col("charge_narrative")), self.params)
 
     @property
     def tag_deletes(self) -> DataFrame:
@@ -322,3 +334,21 @@ def ledger_continuation(spark, sf_dir: str) -> DataFrame:
     ledger = spark.read.parquet(f"{sf_dir.rstrip('/')}/budget_lines.parquet")
     return post_onto_ledger(load_tables(spark, sf_dir), ledger, dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc),
                             Stash(spark, "ledger"))
+
+
+def post_messages(messages: DataFrame, t: BillingTables, stash: Stash, params: PostingParams = PostingParams()) -> DataFrame:
+    """Post time that arrives as JSON messages: ``group_id`` and ``body``. Every message is accounted for.
+
+    Faulty messages go to a table of their own with their unchanged body and fault; nothing of them is posted. Returns
+    one row per group: its fault, or the status and reason of posting it. If only some copies of a message are faulty,
+    the others are posted.
+    """
+    spark = messages.sparkSession
+    parsed = stash(parse_messages(messages), "parsed_message")
+    faulty = stash(parsed.where("fault is not null").select("group_id", "body", "fault"), "faulty_message")
+    run = PostingRun(replace(t, time_groups=parsed.where("fault is null").select("message.*")), params, stash=stash)
+    outcomes = spark.read.parquet(write_posting(run, new_run_dir(spark, "posted"))["outcomes"]).select("group_id", "status", "reason")
+    faults = faulty.groupBy("group_id").agg(F.min("fault").alias("fault")).join(outcomes, "group_id", "left_anti")
+    none = F.lit(None).cast("string")
+    return faults.select("group_id", "fault", none.alias("status"), none.alias("reason")).union(
+        outcomes.select("group_id", none, "status", "reason"))

@@ -1,114 +1,41 @@
 """The posting job over a stream of time groups.
 
-Messages are read with ``readStream`` and a declared schema, and each
-micro-batch is posted by the same ``PostingRun`` as the batch job,
-inside ``foreachBatch``. Progress is checkpointed, so a restart resumes
-after the last committed batch.
-
-A batch may run twice (a restart before its commit). Every output of
-batch N goes to its own ``batch_id=N`` folder, and each batch reads only
-the outputs of earlier batches. A replay would therefore write exactly
-the same rows, so a table whose folder is already committed is left as
-it is: no line or sequence number is written twice, and nothing is
-deleted.
-Copies of groups that already posted are dropped; copies of groups that
-failed are posted again, which retries transient failures. There is no
-watermark: late time is billed like any other, at the run's fixed
-``as_of``.
+Messages are read with ``readStream`` and a declared schema. Each micro-batch is posted inside ``foreachBatch`` as a run
+of a ``LedgerStore``, by the same code as the batch job. Progress is checkpointed, so a restart resumes after the last
+committed batch, and a batch that is repeated changes nothing.
+
+Copies of groups that already posted are dropped; copies of groups that failed are posted again, which retries transient
+failures. There is no watermark: late time is billed like any other, at the run's fixed ``as_of``.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timebill.config import PostingParams
-from timebill.plans.posting import HEADER_SCHEMA, OUTCOME_COLUMNS, PostingRun
-from timebill.session import Stash, new_run_dir
+from timebill.plans.ledger_store import RETRIES, LedgerStore, batch_run, post_run
+from timebill.plans.posting import OUTCOME_COLUMNS
+from timebill.session import new_run_dir
 from timebill.sources import schemas
-from timebill.sources.tables import BillingTables
-
-OUTPUTS = ("outcomes", "budget_line", "time_registration", "tag_delete", "retry_queue", "budget_header")
+from timebill.sources.tables import BillingTables, load_tables
 
 
 @dataclass(frozen=True)
 class StreamLayout:
-    """Where a posting stream keeps its checkpoint and its per-batch outputs."""
+    """Where a posting stream keeps its ledger and its checkpoint."""
 
     out_dir: str
     checkpoint_dir: str
 
-    def table(self, name: str) -> str:
-        return f"{self.out_dir.rstrip('/')}/{name}"
-
-    def batch(self, name: str, batch_id: int) -> str:
-        return f"{self.table(name)}/batch_id={batch_id}"
-
-
-def _folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``, sorted; none if it does not exist."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()) if fs.exists(folder) else []
-
-
-def _committed(spark: SparkSession, path: str) -> str | None:
-    """The attempt under a batch's folder that was written to its end; None if there is none."""
-    for name in _folders(spark, path):
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
-        if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
-            return f"{path}/{name}"
-    return None
-
-
-def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write a batch's table unless a committed attempt is there. What a crash left half-written is passed over."""
-    if _committed(spark, path) is None:
-        df.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
-
-
-def _written(spark: SparkSession, layout: StreamLayout, name: str, before: int | None = None) -> DataFrame | None:
-    """Committed rows of an output table with their batch_id, of batches under ``before``; None if there are none."""
-    batches = [int(folder.split("=", 1)[1]) for folder in _folders(spark, layout.table(name))
-               if folder.startswith("batch_id=")]
-    paths = [_committed(spark, layout.batch(name, b)) for b in sorted(batches) if before is None or b < before]
-    paths = [path for path in paths if path]
-    if not paths:
-        return None
-    return spark.read.option("basePath", layout.table(name)).parquet(*paths).drop("attempt")
-
 
 def post_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: BillingTables,
-               layout: StreamLayout, params: PostingParams, prior_header: DataFrame | None = None) -> None:
-    """Post one micro-batch into its own output folders."""
-    earlier_outcomes = _written(spark, layout, "outcomes", batch_id)
-    if earlier_outcomes is not None:
-        latest = Window.partitionBy("group_id").orderBy(F.col("batch_id").desc())
-        posted = (earlier_outcomes.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-                  .where((F.col("status") == "SUCCESS") & F.col("reason").isNull()).select("group_id"))
-        batch = batch.join(posted, "group_id", "left_anti")
-    earlier_lines = _written(spark, layout, "budget_line", batch_id)
-    header = _written(spark, layout, "budget_header", batch_id)
-    if header is not None:
-        last = header.agg(F.max("batch_id")).first()[0]
-        header = header.where(F.col("batch_id") == last).drop("batch_id")
-    else:
-        header = prior_header if prior_header is not None else spark.createDataFrame([], HEADER_SCHEMA)
-
-    t = BillingTables(**{**tables.as_dict(), "time_groups": batch})
-    run = PostingRun(t, params, existing_lines=earlier_lines, stash=Stash(spark, f"stream-batch-{batch_id}"))
-    outcomes = run.outcomes.select(*OUTCOME_COLUMNS)
-    _write_once(spark, outcomes, layout.batch("outcomes", batch_id))
-    _write_once(spark, run.budget_lines, layout.batch("budget_line", batch_id))
-    _write_once(spark, run.time_registrations, layout.batch("time_registration", batch_id))
-    _write_once(spark, run.tag_deletes, layout.batch("tag_delete", batch_id))
-    _write_once(spark, outcomes.where(F.col("status") == "TRANSIENT_FAILURE")
-                .join(run.failures.select("group_id", "failing_tag_pos"), "group_id", "left"),
-                layout.batch("retry_queue", batch_id))
-    _write_once(spark, run.budget_header(header), layout.batch("budget_header", batch_id))
+               layout: StreamLayout, params: PostingParams) -> None:
+    """Post one micro-batch as a run of the ledger."""
+    post_run(LedgerStore(spark, layout.out_dir), batch, batch_run(batch_id), tables, params)
 
 
 def start_posting_stream(spark: SparkSession, source_dir: str, tables: BillingTables, layout: StreamLayout,
@@ -120,9 +47,11 @@ def start_posting_stream(spark: SparkSession, source_dir: str, tables: BillingTa
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
+    if prior_header is not None:
+        LedgerStore(spark, layout.out_dir).start_from(prior_header)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        post_batch(spark, batch, batch_id, tables, layout, params, prior_header)
+        post_batch(spark, batch, batch_id, tables, layout, params)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", layout.checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -131,29 +60,26 @@ def start_posting_stream(spark: SparkSession, source_dir: str, tables: BillingTa
 
 def final_outcomes(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The latest outcome of every group over all committed batches."""
-    outcomes = _written(spark, layout, "outcomes")
+    outcomes = LedgerStore(spark, layout.out_dir).read("outcomes")
     if outcomes is None:
         return spark.createDataFrame([], ", ".join(f"{name} string" for name in OUTCOME_COLUMNS))
-    latest = Window.partitionBy("group_id").orderBy(F.col("batch_id").desc())
+    latest = Window.partitionBy("group_id").orderBy(F.col("run").desc())
     return (outcomes.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select(*OUTCOME_COLUMNS))
 
 
 def final_table(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
-    """All rows an append-only output holds over all committed batches (without the batch column)."""
-    return _written(spark, layout, name).drop("batch_id")
+    """All rows an append-only output holds over all committed batches (without the number of the run)."""
+    return LedgerStore(spark, layout.out_dir).read(name).drop("run")
 
 
 def final_header(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The budget header as the last committed batch left it."""
-    header = _written(spark, layout, "budget_header")
-    last = header.agg(F.max("batch_id")).first()[0]
-    return header.where(F.col("batch_id") == last).drop("batch_id")
+    return LedgerStore(spark, layout.out_dir).state("budget_header")
 
 
 def drain_posting_stream(spark: SparkSession, sf_dir: str, prior_header: DataFrame | None = None) -> StreamLayout:
     """Post ``time_groups`` of a folder, one file or a folder of files, as a stream until it is drained."""
-    from timebill.sources.tables import load_tables
     base = new_run_dir(spark, "posting-stream")
     layout = StreamLayout(f"{base}/out", f"{base}/checkpoint")
     source = f"{sf_dir.rstrip('/')}/time_groups.parquet"
@@ -171,3 +97,39 @@ def drain_posting_stream(spark: SparkSession, sf_dir: str, prior_header: DataFra
 def post_time_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final outcome per group after posting ``time_groups`` as a stream."""
     return final_outcomes(spark, drain_posting_stream(spark, sf_dir))
+
+
+#: Starts of the quarters at which a year of messages is cut into batches.
+QUARTERS = tuple(dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7, 10))
+
+
+def replay_by_arrival(spark: SparkSession, tables: BillingTables, cuts: tuple[dt.datetime, ...], layout: StreamLayout,
+                      params: PostingParams = PostingParams()) -> None:
+    """Post a table of messages as the stream would have met it, one micro-batch for each span between ``cuts``.
+
+    Each span lands in the stream's source folder, and the stream is started anew for it from its checkpoint.
+    """
+    source = f"{new_run_dir(spark, 'landing')}/time_groups"
+    posted_at = F.col("posted_at")
+    for start, end in zip((None, *cuts), (*cuts, None), strict=True):
+        inside = (F.lit(True) if start is None else posted_at >= F.lit(start)) & (F.lit(True) if end is None else posted_at < F.lit(end))
+        tables.time_groups.where(inside).write.mode("append").parquet(source)
+        query = start_posting_stream(spark, source, tables, layout, params)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def state_changes(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """What every micro-batch changed in the state: the groups that it posted and the new greatest number of each case."""
+    store, batch = LedgerStore(spark, layout.out_dir), (F.floor(F.col("run") / RETRIES) + 1).cast("int").alias("batch")
+    groups = store.read("posted_group_changes").select(batch, "group_id", F.lit(None).cast("bigint").alias("case_id"), F.lit(None).cast("int").alias("b_l_seq_number"))
+    return groups.union(store.read("case_number_changes").select(batch, F.lit(None).cast("string"), "case_id", "b_l_seq_number"))
+
+
+def posting_stream_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The changes of the stream's state when the messages of 2025 arrive in quarterly batches."""
+    base = new_run_dir(spark, "posting-stream-state")
+    layout = StreamLayout(f"{base}/out", f"{base}/checkpoint")
+    replay_by_arrival(spark, load_tables(spark, sf_dir), QUARTERS, layout)
+    return state_changes(spark, layout)
