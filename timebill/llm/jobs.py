@@ -91,7 +91,7 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences of piece ids in a seeded random order, packed in shards."""
     vocabulary = piece_vocabulary()
-    encoded = merge_dropout.encode_texts(table(spark, folder, "documents"), vocabulary, dropout=0)
+    encoded = merge_dropout.encode_ids(table(spark, folder, "documents"), vocabulary, dropout=0)
     return training_order.training_shards(encoded, Stash(spark, "training-order"), vocabulary.end_id, vocabulary.fill_id)
 
 

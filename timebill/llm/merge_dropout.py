@@ -205,8 +205,10 @@ class PieceVocabulary:
                       found: list[bytes | None]) -> None:
         by_character, ids = self.rank_tables
         codes = np.array([words[i] for i in mine], f"U{width}").view(np.uint32).reshape(-1, width)
-        parts = by_character[codes]
-        whole = ((parts != NONE) | (codes == 0)).all(axis=1)
+        # Behind the end of a word there is nothing; a NUL character inside of it is spelled in bytes.
+        beyond = np.arange(width) >= np.fromiter((len(words[i]) for i in mine), np.int64, len(mine))[:, None]
+        parts = np.where(beyond, NONE, by_character[codes]).astype(np.uint16)
+        whole = ((parts != NONE) | beyond).all(axis=1)
         rows, parts = np.array(mine)[whole], parts[whole]
         key = np.array([keys[i] for i in rows], np.uint64)
         starts = np.broadcast_to(np.arange(width, dtype=np.uint8), parts.shape).copy()
@@ -342,6 +344,11 @@ class PieceVocabulary:
         return b"".join(map(self.raw.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
+def encode_ids(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+    """doc_id and ids of every whole text, as ``encode_texts`` gives them, without decoding them again."""
+    return _encoded(docs, vocabulary, dropout, seed, False).select("doc_id", "ids")
+
+
 def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """doc_id, ids, n_tokens, decoded and lossless of every whole text.
 
@@ -349,6 +356,10 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float =
     text has no ids. A null text has null ids and a null decoded text, no tokens, and counts as lossless. The
     segmentation depends on the text and the seed alone, so repeated rows get equal ids.
     """
+    return _encoded(docs, vocabulary, dropout, seed, True)
+
+
+def _encoded(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float, seed: int, decoded: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.encoder(dropout, seed)
         for batch in batches:
@@ -357,7 +368,7 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float =
                 some = [text for text in texts if text]
                 found = iter(encode(some, [zlib.crc32(text.encode("utf-8", "replace")) for text in some]))
                 ids = [next(found) if text else None if text is None else np.zeros(0, np.int32) for text in texts]
-                back = [None if x is None else vocabulary.decode(x) for x in ids]
+                back = [vocabulary.decode(x) if decoded and x is not None else None for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.list_(pa.int32())),
                      pa.array([0 if x is None else len(x) for x in ids], pa.int64()), pa.array(back, pa.string()),

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,23 +47,6 @@ def feistel_slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def first_sequences(docs: DataFrame, stash: Stash) -> tuple[DataFrame, int]:
-    """(doc_id, ids_hash, first): the number of each document's first sequence, in doc_id order; and their total.
-
-    Range partitions are written with their number, so counting them and numbering their rows see the same partitions.
-    """
-    sizes = docs.select("doc_id", "ids_hash", "sequences").distinct()
-    parts = stash(sizes.repartitionByRange("doc_id", "ids_hash").withColumn("part", F.spark_partition_id()), "sequence-counts")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.groupBy("part").agg(F.sum("sequences").alias("held")).select(
-        "part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("part").orderBy("doc_id", "ids_hash").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each written partition, so the broadcast side stays small at any size of the input.
-    firsts = parts.withColumn("inside", F.coalesce(F.sum("sequences").over(inside), F.lit(0))).join(
-        F.broadcast(offsets), "part").select("doc_id", "ids_hash", (F.col("inside") + F.col("offset")).alias("first"))
-    return firsts, parts.agg(F.sum("sequences")).first()[0] or 0
-
-
 def training_shards(docs: DataFrame, stash: Stash, end: int, fill: int, token_bytes: int = 2, key: int = 0,
                     length: int = 1024, per_shard: int = 1024) -> DataFrame:
     """One row per shard of the token ids in ``docs`` (doc_id and ids): shard, first_slot, n_sequences, doc_ids, pieces and data.
@@ -70,27 +54,37 @@ def training_shards(docs: DataFrame, stash: Stash, end: int, fill: int, token_by
     ``data`` holds n_sequences * length ids as unsigned little-endian numbers of ``token_bytes`` (2 or 4), the sequence
     of slot s from id (s - first_slot) * length on. The id ``end`` follows each document and ``fill`` fills up its last
     sequence. ``doc_ids`` and ``pieces`` tell which piece of which document each sequence is. Null ids have no sequence,
-    an empty list has one with the end mark alone. Rows that repeat both doc_id and ids are one document.
+    an empty list has one with the end mark alone. Repeated rows have sequences of their own.
+
+    Sequences are numbered while the ids are written: each task counts its own, and the counts of the tasks before it
+    are added afterwards. So the ids are shuffled once, to their shards.
     """
     kind = np.dtype(f"<u{token_bytes}")
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            tokens = []
+            tokens, firsts = [], []
             for row in batch.column(1):
                 ids = row.values.to_numpy()
                 if len(ids) and not 0 <= ids.min() <= ids.max() <= np.iinfo(kind).max:
                     raise ValueError(f"token ids from {ids.min()} to {ids.max()} do not fit in {token_bytes} bytes")
                 tokens.append(ids.astype(kind).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
-
-    # Written once, since both the numbering and the shards read them.
-    known = stash(docs.where("ids is not null").select("doc_id", "ids").mapInArrow(narrow, "doc_id bigint, tokens binary").select(
-        "doc_id", "tokens", F.xxhash64("tokens").alias("ids_hash"),
-        F.ceil((F.octet_length("tokens") / token_bytes + 1) / length).cast("long").alias("sequences")), "token-ids")
-    firsts, total = first_sequences(known, stash)
-    placed = known.alias("t").join(firsts.alias("f"), F.col("t.doc_id").eqNullSafe(F.col("f.doc_id")) & (
-        F.col("t.ids_hash") == F.col("f.ids_hash"))).select("t.doc_id", "t.tokens", "f.first")
+                firsts.append(before)
+                before += len(ids) // length + 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(tokens, pa.binary()), pa.array([part] * len(tokens), pa.int64()), pa.array(firsts, pa.int64())],
+                ["doc_id", "tokens", "part", "inside"])
+
+    # Written once, so that the numbers stay with their rows even if an executor is lost.
+    known = stash(docs.where("ids is not null").select("doc_id", "ids").mapInArrow(
+        narrow, "doc_id bigint, tokens binary, part bigint, inside bigint"), "token-ids")
+    held = known.groupBy("part").agg(F.max(F.col("inside") + F.floor(F.octet_length("tokens") / (token_bytes * length)) + 1).alias("held"))
+    total = held.agg(F.sum("held")).first()[0] or 0
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each task that wrote, so the broadcast side stays small at any size of the input.
+    offsets = held.select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
+    placed = known.join(F.broadcast(offsets), "part").select("doc_id", "tokens", (F.col("inside") + F.col("offset")).alias("first"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
