@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timebill.llm.texts import INTS, LONG, STRING, keep_texts, map_texts
+from timebill.session import Stash
 
 WINDOW = 10
 #: Windows broadcast at once: about 100 bytes each, so a block stays near 50 MB.
@@ -144,13 +145,18 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame, block_windows: int
     """
     fields = {"n_words": LONG, "starts": INTS, "ends": INTS, "items": ("array<string>", pa.list_(pa.string()))}
     blocks = window_blocks(benchmark, block_windows)
-    passes = [map_texts(docs, ["doc_id"], "text", _reader(_load(block)), fields) for block in blocks]
-    found = passes[0]
-    if len(passes) > 1:
+    if len(blocks) == 1:
+        found = map_texts(docs, ["doc_id"], "text", _reader(_load(blocks[0])), fields)
+    else:
+        # Rows go by a stored number, since ids may repeat or be null. One block is loaded at a time.
+        stash = Stash(docs.sparkSession, "test-passages")
+        numbered = stash(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts")
+        passes = [stash(map_texts(numbered, ["row", "doc_id"], "text", _reader(_load(block)), fields), "pass") for block in blocks]
+        found = passes[0]
         for more in passes[1:]:
             found = found.union(more)
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("starts")).alias("starts"),
+        found = found.groupBy("row").agg(
+            F.any_value("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("starts")).alias("starts"),
             F.flatten(F.collect_list("ends")).alias("ends"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     spans = F.array_sort(F.arrays_zip("starts", "ends"))
@@ -166,13 +172,17 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame, block_windows: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """The documents without any test window, with all their columns. Null and empty texts stay."""
-    for block in window_blocks(benchmark, block_windows):
+    blocks = window_blocks(benchmark, block_windows)
+    stash = Stash(docs.sparkSession, "clean-texts")
+    for i, block in enumerate(blocks, 1):
         tests = _load(block)
 
         def make(tests: TestWindows = tests):
             return lambda text: next(tests.hits(words_of(text)), None) is None
 
         docs = keep_texts(docs, "text", make)
+        if i < len(blocks):  # so that one block is held at a time
+            docs = stash(docs, "pass")
     return docs
 
 
@@ -195,7 +205,9 @@ def cut_passages(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """doc_id and text with every occurrence of a test window cut out; a null text stays null."""
-    for block in window_blocks(benchmark, block_windows):
+    blocks = window_blocks(benchmark, block_windows)
+    stash = Stash(docs.sparkSession, "cut-texts")
+    for i, block in enumerate(blocks, 1):
         tests = _load(block)
 
         def make(tests: TestWindows = tests):
@@ -204,4 +216,6 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, block_windows: int =
             return clean
 
         docs = map_texts(docs, ["doc_id"], "text", make, {"clean_text": STRING}).withColumnRenamed("clean_text", "text")
+        if i < len(blocks):
+            docs = stash(docs, "pass")
     return docs

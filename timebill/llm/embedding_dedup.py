@@ -115,8 +115,8 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
 
     Vectors link if their cosine is at least ``similarity``. n_links counts the other vectors linked directly,
     component_id is the smallest vec_id that can be reached, and kept marks the vector that stands for its component.
-    Vectors that are null, empty, zero, or hold null or non-finite components link with nothing. So do vectors of
-    another length than most have. Equal vectors count once in the comparison and with all their rows in n_links.
+    Vectors that are null, empty, zero, or hold null or non-finite components link with nothing. Vectors of each length
+    are compared among themselves. Equal vectors count once in the comparison and with all their rows in n_links.
 
     ``spill`` widens every split, in units of the spread that a split direction shows between two vectors that are
     just similar enough. ``recall`` is the share of links at the threshold to be found, whatever the number of vectors:
@@ -125,17 +125,21 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
     vectors = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    widths = vectors.where(sound).groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    unlinked = ["vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")]
-    kept = (F.col("vec_id") == F.col("component_id")).alias("kept")
-    if widths is None:
-        return vectors.select(*unlinked).select("*", kept)
-    usable = sound & (F.size("vector") == widths["width"])
-    distinct = stash(vectors.where(usable).groupBy("vector").agg(
+    found = vectors.where(~sound).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for (width,) in vectors.where(sound).select(F.size("vector")).distinct().collect():
+        own = vectors.where(sound & (F.size("vector") == width))
+        found = found.union(_linked(own, width, stash, similarity, recall, leaf_rows, spill, max_sample, block_rows, seed))
+    return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def _linked(vectors: DataFrame, width: int, stash: Stash, similarity: float, recall: float, leaf_rows: int, spill: float,
+            max_sample: int, block_rows: int, seed: int) -> DataFrame:
+    """vec_id, n_links and component_id of sound vectors of one length."""
+    distinct = stash(vectors.groupBy("vector").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "distinct-vectors")
     total = distinct.count()
     sample = thinned(distinct.select("rep", "vector"), "rep", max_sample, total).toArrow().sort_by("rep")
-    spread = float(np.sqrt((2 - 2 * similarity) / widths["width"]))
+    spread = float(np.sqrt((2 - 2 * similarity) / width))
     forest = Forest.fit(unit_rows(sample["vector"].combine_chunks()), total, similarity, recall, leaf_rows,
                         spill * spread, seed)
 
@@ -171,13 +175,13 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
         if low == high:
             a, b = a[a < b], b[a < b]
         # Two vectors may share several leaves. The link belongs to the first of them.
-        width = max(map(len, rows["leaves"]))
-        shared = np.full((len(rows), width), -1, np.int64)
+        most = max(map(len, rows["leaves"]))
+        shared = np.full((len(rows), most), -1, np.int64)
         for i, own in enumerate(rows["leaves"]):
             earlier = own[own < leaf]
             shared[i, :len(earlier)] = earlier
         first = np.ones(len(a), bool)
-        for k in range(width):
+        for k in range(most):
             one = shared[a, k]
             first &= ~((one[:, None] == shared[b]).any(axis=1) & (one >= 0))
         a, b = a[first], b[first]
@@ -193,5 +197,4 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
     named = distinct.join(counts, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left").select(
         "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "rep").alias("component_id"))
-    linked = vectors.where(usable).join(named, "vector").select("vec_id", "n_links", "component_id")
-    return linked.union(vectors.where(~usable).select(*unlinked)).select("*", kept)
+    return vectors.join(named, "vector").select("vec_id", "n_links", "component_id")

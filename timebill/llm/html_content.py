@@ -45,6 +45,10 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcru
 FRAMES = frozenset(("html", "body")) | MAIN
 
 
+#: Names of reader comments. They stay aside however long they are.
+COMMENT_NAMES = frozenset(("comment", "comments"))
+
+
 @dataclass(slots=True)
 class Piece:
     """A tag, or a run of text with its surroundings. ``main`` tells whether the author marked it as main text."""
@@ -54,38 +58,95 @@ class Piece:
     aside: bool
     main: bool
     block: int
+    #: The innermost element around it whose name speaks of an aside, by number.
+    named: int = -1
+
+
+@dataclass(slots=True)
+class Open:
+    """An element that has begun: its tag, what it makes of its content, and the tag that stands for its surroundings."""
+
+    tag: str
+    aside: bool
+    main: bool
+    named: int
+    around: str
+
+
+@dataclass(slots=True)
+class Named:
+    """An element whose name speaks of an aside. ``outer`` is the next such element around it."""
 
+    outer: int
+    comments: bool
+    holds_main: bool = False
+    words: int = 0
 
-def pieces_of(page: str) -> Iterator[Piece]:
-    """The tags and texts of a page in order. Unclosed elements end with the element around them."""
-    open_tags: list[tuple[str, bool, bool]] = []
-    aside = main = False
-    block = 0
+
+def pieces_of(page: str) -> list[Piece]:
+    """The tags and texts of a page in order. Unclosed elements end with the element around them.
+
+    Names such as "sidebar" put an element aside, unless they tell of the page around the main text: the element holds
+    the first marked main text or, on pages without one, most of the words.
+    """
+    pieces, named = _read_pieces(page)
+    words = sum(len(piece.text.split()) for piece in pieces if piece.text is not None and not piece.aside)
+    for piece in pieces:
+        if piece.named >= 0 and piece.text is not None and not piece.aside:
+            named[piece.named].words += len(piece.text.split())
+    for element in reversed(named):  # inner elements come after those around them
+        if element.outer >= 0:
+            named[element.outer].words += element.words
+    marked, asides = any(piece.main for piece in pieces), []
+    for element in named:
+        frame = element.holds_main or not marked and not element.comments and 2 * element.words > words
+        asides.append(not frame or element.outer >= 0 and asides[element.outer])
+    for piece in pieces:
+        piece.aside = piece.aside or piece.named >= 0 and asides[piece.named]
+    return pieces
+
+
+def _read_pieces(page: str) -> tuple[list[Piece], list[Named]]:
+    pieces: list[Piece] = []
+    named: list[Named] = []
+    outside = Open("", False, False, -1, "")
+    open_tags, count, block, met_main = [outside], Counter(), 0, False
     for found in TOKEN.finditer(page):
-        text, tag = found["text"], found["tag"]
+        text, tag, top = found["text"], found["tag"], open_tags[-1]
         if text is not None:
-            around = next((name for name, *_ in reversed(open_tags) if name not in INLINE or name == "a"), "")
-            yield Piece(f"in {around}", html.unescape(text), aside, main, block)
+            pieces.append(Piece(f"in {top.around}", html.unescape(text), top.aside, top.main, block, top.named))
         elif tag is not None:
             tag = tag.lower()
             if tag == "br":
-                yield Piece("br", " ", aside, main, block)
+                pieces.append(Piece("br", " ", top.aside, top.main, block, top.named))
                 continue
             block += tag not in INLINE
             if found["end"]:
-                if any(name == tag for name, *_ in open_tags):
-                    while open_tags.pop()[0] != tag:
-                        pass
+                if count[tag]:
+                    while (ended := open_tags.pop().tag) != tag:
+                        count[ended] -= 1
+                    count[tag] -= 1
             elif tag not in VOID:
-                while tag not in INLINE and open_tags and open_tags[-1][0] in LOOSE and (
-                        open_tags[-1][0] in INLINE or open_tags[-1][0] == tag or open_tags[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6")):
-                    open_tags.pop()
+                while tag not in INLINE and top.tag in LOOSE and (
+                        top.tag in INLINE or top.tag == tag or top.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6")):
+                    count[open_tags.pop().tag] -= 1
+                    top = open_tags[-1]
                 names = {word.lower() for match in NAMES.findall(found["attributes"])
                          for word in re.split(r"[^A-Za-z]+", "".join(match))}
-                put_aside = tag in ASIDE_TAGS or tag not in FRAMES and bool(names & ASIDE_NAMES) or tag == "header" and not main
-                open_tags.append((tag, put_aside or aside, main or tag in MAIN))
-            _, aside, main = open_tags[-1] if open_tags else ("", False, False)
-            yield Piece(f"{found['end']}{tag}", None, aside, main, block)
+                own = top.named
+                if tag not in FRAMES and names & ASIDE_NAMES:
+                    own = len(named)
+                    named.append(Named(top.named, bool(names & COMMENT_NAMES)))
+                if tag in MAIN and not met_main:
+                    met_main, around = True, top.named
+                    while around >= 0:
+                        named[around].holds_main, around = True, named[around].outer
+                count[tag] += 1
+                open_tags.append(Open(tag, top.aside or tag in ASIDE_TAGS or tag == "header" and not top.main, top.main or tag in MAIN, own,
+                                      top.around if tag in INLINE and tag != "a" else tag))
+            top = open_tags[-1]
+            pieces.append(Piece(f"{found['end']}{tag}", None, top.aside, top.main, block, top.named))
+    return pieces, named
 
 
 @dataclass
@@ -101,7 +162,7 @@ class ContentWeights:
 
     def extract(self, page: str | None) -> str:
         """The main text: one line for each block, with its white space folded."""
-        pieces = list(pieces_of(page or ""))
+        pieces = pieces_of(page or "")
         best, best_run, total, start = 0.0, (0, 0), 0.0, 0
         for i, piece in enumerate(pieces):
             if total <= 0:
@@ -128,7 +189,7 @@ def learn_content_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWei
         seen: Counter = Counter()
         for batch in batches:
             for page in batch.column(0):
-                pieces = list(pieces_of(page.as_py()))
+                pieces = pieces_of(page.as_py())
                 if any(piece.main for piece in pieces):
                     for piece in pieces:
                         if piece.main and piece.aside:

@@ -46,6 +46,8 @@ class TextClassifier:
     bias: float
     slope: float = 1.0
     offset: float = 0.0
+    #: False if the sample lacked one of the labels, so that the score says nothing about a text.
+    informed: bool = True
 
     def scorer(self) -> Callable[[str | None], float]:
         read = self.space.reader()
@@ -105,7 +107,7 @@ def constant_classifier(space: GramSpace, labels: np.ndarray) -> TextClassifier:
     """For samples that lack one of the labels: every text gets the smoothed share of label 1."""
     share = (labels.sum() + 1) / (len(labels) + 2)
     nothing = np.zeros(1 << space.bits, np.float32)
-    return TextClassifier(space, nothing, nothing, float(np.log(share / (1 - share))))
+    return TextClassifier(space, nothing, nothing, float(np.log(share / (1 - share))), informed=False)
 
 
 def hinge_weights(texts: list[np.ndarray], vectors: list[np.ndarray], labels: np.ndarray, slots: int,

@@ -154,7 +154,13 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language the model recognises, with all their columns."""
+    """The documents whose language the model recognises, with all their columns.
+
+    A model that learned no language can't tell, so all documents stay.
+    """
+    if not model.languages:
+        return docs
+
     def make():
         guess = model.guesser()
         return lambda text: not guess(text)[2]

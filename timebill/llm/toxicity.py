@@ -33,7 +33,10 @@ def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: TextClassifier, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """The documents that score below ``toxic_from``, with all their columns. Null and empty texts have no
-    insult and stay."""
+    insult and stay. If the model saw only one kind of label, or none, it can't tell and all documents stay."""
+    if not model.informed:
+        return docs
+
     def make():
         score = model.scorer()
         return lambda text: not text or score(text) < toxic_from
