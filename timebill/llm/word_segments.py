@@ -48,7 +48,7 @@ class SegmentMemory:
             self.known, self.make = {}, self.start()
             new = set().union(*texts)
         if new:
-            segments = sorted(new)
+            segments = list(new)
             for at in range(0, len(segments), AT_ONCE):
                 part = segments[at:at + AT_ONCE]
                 self.known.update(zip(part, self.make(part), strict=True))
