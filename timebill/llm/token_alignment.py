@@ -29,6 +29,8 @@ from timebill.session import Stash
 
 #: Bytes of text in a chunk.
 CHUNK = 2 << 20
+#: Words whose alignments a task remembers.
+REMEMBERED = 500_000
 #: An id pair is the first id shifted by so many bits, and the second.
 ID_BITS = 20
 
@@ -140,7 +142,7 @@ def _aligned_chunks(one: tuple[str, Callable], other: tuple[str, Callable]):
             state[:] = [WordAlignments(*sides)]
             return state[0].add
 
-        memory = SegmentMemory(start)
+        memory = SegmentMemory(start, REMEMBERED)
         for batch in batches:
             for part in text_runs(batch, 1, CHUNK):
                 texts = [words_with_blanks(" " + text) if text else [] for text in part.column(1).to_pylist()]

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Segments that a task remembers at a time, and that it works out at a time.
-REMEMBERED, AT_ONCE = 200_000, 10_000
+#: Segments that a task works out at a time.
+AT_ONCE = 10_000
 #: Bytes of text that are handled at a time.
 TOGETHER = 1 << 20
 
@@ -38,7 +38,7 @@ class SegmentMemory:
     ``start`` gives the function, from lists of segments to lists of values, anew whenever the memory starts afresh.
     """
 
-    def __init__(self, start: Callable[[], Callable[[list[str]], list]], most: int = REMEMBERED):
+    def __init__(self, start: Callable[[], Callable[[list[str]], list]], most: int):
         self.start, self.most, self.known, self.make = start, most, {}, start()
 
     def learn(self, texts: list[list[str]]) -> Callable[[str], object]:
