@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from timebill.llm.components import connected_components
 from timebill.llm.embedding_dedup import Forest, near_vectors
-from timebill.llm.simhash import keep_one_of_each, near_duplicates
-from timebill.llm.url_filter import UrlRule, declared_links, judge_urls
+from timebill.llm.simhash import bucket_links, keep_one_of_each, near_duplicates
+from timebill.llm.url_filter import UrlRule, declared_links, declared_target, judge_urls
 from timebill.session import Stash
 
 
@@ -131,7 +131,8 @@ def test_url_blocks_follow_redirects_unless_allowed(spark, stash):
         (3, "http://one.net/a", page.format("http://two.net/b")),        # one -> two -> blocked page
         (4, "http://two.net/b", '<meta http-equiv="refresh" content="0; url=http://shop.com/bad/1">'),
         (5, "https://www.shop.com/bad/1/", None),
-        (6, "http://m.one.net/a?utm_source=feed#top", ""),               # another form of page 3
+        (6, "HTTP://One.net/a#top", ""),                                 # the same page as 3
+        (12, "https://one.net/a", ""), (13, "http://one.net/a/", ""),    # others, as no link says that they are the same
         (7, "http://three.net/c", page.format("http://shop.com/bad/2")),  # blocked, but an alias is allowed by rule
         (8, "http://fine.org/c", page.format("http://three.net/c")),
         (9, None, None), (10, "no address", None), (11, "http://notexample.org.net", None),
@@ -142,9 +143,53 @@ def test_url_blocks_follow_redirects_unless_allowed(spark, stash):
     assert found[2] == ("a.b.example.org", "/en/1", "org/", "allow")
     assert found[5] == ("www.shop.com", "/bad/1/", "com/bad/", "block")
     assert [found[i][3] for i in (3, 4, 6)] == ["block"] * 3
+    assert found[12][3] == found[13][3] == "allow"
     assert found[7][2:] == (None, "allow") and found[8][2:] == ("org/", "allow")
     assert found[9] == ("", "", None, "allow") == found[10]
     assert found[11] == ("notexample.org.net", "", None, "allow")
     empty = pages.limit(0)
     assert judge_urls(empty, RULES, declared_links(empty), stash).count() == 0
     assert judge_urls(pages, [], declared_links(pages).where(F.lit(False)), stash).where("verdict = 'block'").count() == 0
+
+
+@pytest.mark.parametrize("tag, target", [
+    ('<link rel="canonical" href="/news/1?a=1&amp;b=2">', "http://site.net/news/1?a=1&b=2"),
+    ("<link href='//other.net/x' rel='nofollow canonical'>", "http://other.net/x"),
+    ("<LINK REL=canonical HREF=../up>", "http://site.net/up"),
+    ('<link rel="canonical" href=" https://other.net/y ">', "https://other.net/y"),
+    ('<link rel="canonical" href="?page=2">', "http://site.net/dir/page?page=2"),
+    ('<link rel="canonical" href="http://[broken/">', None),
+    ('<link rel="canonical" href="mailto:me">', None),
+    ('<link rel="stylesheet" href="/canonical.css">', None),
+    ('<meta http-equiv="Refresh" content="0; URL=\'next\'">', "http://site.net/dir/next"),
+    ('<meta http-equiv="refresh" content="30">', None),
+    ('<meta name="refresh" content="0; url=/x">', None),
+])
+def test_declared_targets_are_resolved(tag, target):
+    assert declared_target("http://site.net/dir/page", tag) == target
+
+
+def test_links_in_comments_and_scripts_do_not_count(spark, stash):
+    tag = '<link rel="canonical" href="/bad/{}">'
+    rows = [(1, "http://shop.com/1", f"<!-- {tag.format(1)} --><p>"), (2, "http://shop.com/2", f"<script>'{tag.format(2)}'</script>"),
+            (3, "http://shop.com/3", f"<head>{tag.format(3)}"), (4, "http://shop.com/4", "<!--" * 100_000 + "<link " * 100_000),
+            (3, "http://shop.com/3", f"<head>{tag.format(3)}")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = judge_urls(pages, RULES, declared_links(pages), stash)
+    # The blocked address is no page itself.
+    assert sorted((r.page_id, r.verdict) for r in found.collect()) == [(1, "allow"), (2, "allow"), (3, "block"), (3, "block"), (4, "allow")]
+
+
+def test_links_of_a_bucket_compared_in_parts(spark, stash):
+    numbers = np.random.default_rng(4)
+    low = np.unique(numbers.integers(0, 1 << 20, 400))  # all in the buckets that share the upper bits
+    reps = spark.createDataFrame([(int(x), i) for i, x in enumerate(low)], "fingerprint bigint, rep bigint")
+    whole, parts = (connected_components(bucket_links(reps, 2, stash, size), stash) for size in (1 << 14, 30))
+    expected = sorted(map(tuple, whole.collect()))
+    assert expected and sorted(map(tuple, parts.collect())) == expected
+
+
+def test_a_text_that_shares_its_id_with_a_copy_stays(spark, stash):
+    one, other = "one text of several words in a row", "quite another line that nobody has copied"
+    docs = spark.createDataFrame([(1, one, "a"), (2, one, "b"), (2, other, "c")], "doc_id bigint, text string, text_key string")
+    assert sorted(r.text_key for r in keep_one_of_each(docs, stash).collect()) == ["a", "c"]

@@ -25,6 +25,8 @@ from timebill.session import Stash
 TREE_BITS = 48
 #: Pairs of vectors that measure what a forest finds.
 TRIALS = 8192
+#: Links whose leaves are compared at a time.
+LINK_SLICE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -181,9 +183,12 @@ def _linked(vectors: DataFrame, width: int, stash: Stash, similarity: float, rec
             earlier = own[own < leaf]
             shared[i, :len(earlier)] = earlier
         first = np.ones(len(a), bool)
-        for k in range(most):
-            one = shared[a, k]
-            first &= ~((one[:, None] == shared[b]).any(axis=1) & (one >= 0))
+        for start in range(0, len(a), LINK_SLICE):
+            some = slice(start, start + LINK_SLICE)
+            theirs = shared[b[some]]
+            for k in range(most):
+                one = shared[a[some], k]
+                first[some] &= ~((one[:, None] == theirs).any(axis=1) & (one >= 0))
         a, b = a[first], b[first]
         links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
         some, tree = np.flatnonzero(links), spanning_links(rep[a], rep[b])

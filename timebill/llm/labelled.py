@@ -1,6 +1,6 @@
 """Linear text classifiers over n-gram indicators scaled by naive Bayes log-count ratios.
 
-A text becomes the set of its hashed byte n-grams. Each n-gram counts as the log
+A text becomes the set of its hashed n-grams. Each n-gram counts as the log
 of how much likelier it is in texts of label 1 than in texts of label 0, and the
 resulting vector has length 1. Dual coordinate descent on the hinge loss finds the weights.
 """
@@ -14,13 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timebill.llm.grams import DistinctSlots, word_bytes
+from timebill.llm.grams import DistinctSlots, word_characters
 from timebill.llm.texts import BINARY, map_texts, thinned
 
 
 @dataclass(frozen=True)
 class GramSpace:
-    """Which n-grams a classifier sees. ``words_only`` drops case and punctuation first."""
+    """Which n-grams a classifier sees. ``words_only`` drops case and punctuation, and n-grams are then of
+    characters instead of bytes."""
 
     sizes: tuple[int, ...]
     bits: int = 18
@@ -30,7 +31,7 @@ class GramSpace:
         distinct = DistinctSlots(self.sizes, self.bits)
 
         def read(text: str | None) -> np.ndarray:
-            data = word_bytes(text or "") if self.words_only else (text or "").encode("utf-8", "replace")
+            data = word_characters(text or "") if self.words_only else (text or "").encode("utf-8", "replace")
             return distinct(data)
 
         return read

@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timebill.llm.components import connected_components, spanning_links
@@ -28,6 +28,8 @@ BITS, BLOCKS = 64, 6
 SEED = 42
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 SLICE = 1 << 16
+#: A bucket of more fingerprints is compared part by part.
+PART_ROWS = 1 << 14
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -51,15 +53,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(starts), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and fingerprint (bigint, the 64 bits as they are) of every whole text."""
+def fingerprints(docs: DataFrame, keys: list[str], shingle: int) -> DataFrame:
+    """The keys and the fingerprint (bigint, the 64 bits as they are) of every whole text."""
     def make():
         def of(text: str | None) -> tuple[int]:
             value = fingerprint(text, shingle)
             return (value - (1 << 64) if value >> 63 else value,)
         return of
 
-    return map_texts(docs, ["doc_id"], "text", make, {"fingerprint": LONG})
+    return map_texts(docs, keys, "text", make, {"fingerprint": LONG})
 
 
 def block_masks(blocks: int = BLOCKS) -> list[int]:
@@ -119,17 +121,29 @@ def close_pairs(values: np.ndarray, groups: np.ndarray, radius: int) -> Iterator
             yield first, first + step
 
 
-def bucket_links(representatives: DataFrame, radius: int) -> DataFrame:
+def bucket_links(representatives: DataFrame, radius: int, stash: Stash, part_rows: int = PART_ROWS) -> DataFrame:
     """Links (a, b) between representatives (columns fingerprint, rep) within the radius.
 
     A bucket shares ``BLOCKS - radius`` of the blocks, so it holds at most 2**(its free bits) distinct fingerprints,
-    however many texts there are. Only links that span what the bucket joins are given, not all of its pairs.
+    however many texts there are. A bucket of more than ``part_rows`` is cut into parts, and every two of its parts
+    meet in a row of their own, so that many tasks share its comparisons. Only links that span what is joined are
+    given, not all pairs.
     """
     masks = [m - (1 << 64) if m >> 63 else m for m in bucket_masks(radius)]
-    buckets = representatives.select("fingerprint", "rep", F.posexplode(F.array(*map(F.lit, masks)))).groupBy(
+    buckets = stash(representatives.select("fingerprint", "rep", F.posexplode(F.array(*map(F.lit, masks)))).groupBy(
         "pos", F.col("fingerprint").bitwiseAND(F.col("col")).alias("shared")).agg(
         F.collect_list("fingerprint").alias("fingerprints"), F.collect_list("rep").alias("reps")).where(
-        F.size("reps") > 1).select("fingerprints", "reps")
+        F.size("reps") > 1).select("fingerprints", "reps"), "buckets")
+
+    def part(column: str, number: str) -> Column:
+        return F.slice(column, F.col(number) * part_rows + 1, part_rows)
+
+    parts = F.ceil(F.size("reps") / part_rows).cast("int")
+    large = buckets.where(F.size("reps") > part_rows).select("*", F.explode(F.sequence(F.lit(1), parts - 1)).alias("high")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("high") - 1)).alias("low"))
+    spread = representatives.sparkSession.sparkContext.defaultParallelism * 4
+    met = large.select(*(F.concat(part(column, "low"), part(column, "high")).alias(column) for column in ("fingerprints", "reps")))
+    buckets = buckets.where(F.size("reps") <= part_rows).union(met.repartition(spread))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,20 +168,30 @@ def near_duplicates(docs: DataFrame, stash: Stash, shingle: int = 3, radius: int
     fingerprint zero and link like any other. A row with a null doc_id belongs to the component of its
     fingerprint; component_id is null if nothing there has an id. Repeated rows are repeated in the result.
     """
-    known = stash(fingerprints(docs, shingle), "fingerprints")
+    return _grouped(docs, ["doc_id"], stash, shingle, radius)
+
+
+def _grouped(docs: DataFrame, keys: list[str], stash: Stash, shingle: int, radius: int) -> DataFrame:
+    """The keys, doc_id among them, with fingerprint and component_id."""
+    known = stash(fingerprints(docs, keys, shingle), "fingerprints")
     reps = stash(known.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")), "representatives")
-    linked = connected_components(bucket_links(reps.where("rep is not null"), radius), stash)
+    linked = connected_components(bucket_links(reps.where("rep is not null"), radius, stash), stash)
     named = reps.join(linked, F.col("rep") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "rep").alias("component_id"))
-    return known.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return known.join(named, "fingerprint").select(*keys, "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, stash: Stash, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The documents without their near copies: of each component the one with the smallest doc_id stays.
 
-    Repeated rows of one doc_id are one document and stay or go together. Rows with a null doc_id cannot be told
-    apart from others and stay.
+    Rows are told apart by doc_id and text, so a text without copies stays even if it shares its id with a copy.
+    Repeated rows are one document and stay or go together. Rows with a null doc_id stay.
     """
-    found = near_duplicates(docs, stash, shingle, radius)
-    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    def text_key(rows: DataFrame) -> Column:
+        return F.xxhash64(rows["text"].cast("string"))
+
+    keyed = docs.select("doc_id", text_key(docs).alias("text_key"), "text")
+    found = _grouped(keyed, ["doc_id", "text_key"], stash, shingle, radius)
+    gone = stash(found.where("doc_id <> component_id").select("doc_id", "text_key").distinct(), "near-copies")
+    same = (docs["doc_id"] == gone["doc_id"]) & (text_key(docs) == gone["text_key"])
+    return docs.join(gone, same, "left_anti")

@@ -19,7 +19,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Callable[[str],
                  max_rows: int = 6000, space: GramSpace = TOXIC_GRAMS) -> TextClassifier:
     """Learn ``labels.toxic`` from at most about ``max_rows`` texts whose doc_id ``learn_from`` accepts."""
     texts, known = labelled_sample(docs, labels, "toxic", learn_from, space, max_rows)
-    return fit_classifier(texts, known, space, smoothing=100.0, cost=1.0)
+    return fit_classifier(texts, known, space, smoothing=10.0, cost=1.0)
 
 
 def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
