@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from timebill.plans import reports
 from timebill.plans.ledger_store import LedgerStore, post_run, retry_waiting
 from timebill.plans.posting import PostingRun
 from timebill.session import Stash, new_run_dir
@@ -85,8 +86,9 @@ def with_messages(tables, messages):
     return BillingTables(**{**tables.as_dict(), "time_groups": messages})
 
 
-def test_first_failing_check_decides(spark, tables, messages):
-    run = PostingRun(with_messages(tables, messages), stash=Stash(spark, "test-outcomes"))
+def test_first_failing_check_decides(spark, tables, messages, monkeypatch):
+    delivered = messages.union(messages.where("group_id = 'NULL_PRICE'"))
+    run = PostingRun(with_messages(tables, delivered), stash=Stash(spark, "test-outcomes"))
     found = {r.group_id: r for r in run.outcomes.collect()}
     for name in FAILING:
         reason = name.split("+")[0]
@@ -100,6 +102,11 @@ def test_first_failing_check_decides(spark, tables, messages):
     assert failing["BAD_DISCOUNT+AMBIGUOUS_PAYER"] == 1 and failing["AMBIGUOUS_PAYER+BAD_DISCOUNT"] == 0
     assert sorted((r.group_id, r.b_l_seq_number) for r in run.posted.collect()) == [("fine", 1), ("fine twice", 2), ("fine twice", 3)]
 
+    monkeypatch.setattr(reports, "posting_run", lambda spark, folder: run)
+    queue = {r.group_id: (r.reason, r.failing_tag_pos, r.copies) for r in reports.transient_retry_queue(spark, "").collect()}
+    assert queue == {name: (name.split("+")[0], int(name == "BAD_DISCOUNT+AMBIGUOUS_PAYER"), 1 + (name == "NULL_PRICE"))
+                     for name in FAILING if name.split("+")[0] in TRANSIENT}
+
 
 def test_retry_posts_what_was_mended(spark, tables, messages, monkeypatch):
     monkeypatch.setattr("timebill.plans.ledger_store.COMPACT_AFTER", 2)
