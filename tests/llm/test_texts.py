@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from timebill.llm import jobs
+from timebill.llm.byte_tokens import RankVocabulary
 from timebill.llm.decontamination import drop_contaminated, find_test_passages, remove_passages
 from timebill.llm.html_content import ContentWeights, extract_content, learn_content_weights
 from timebill.llm.language_id import drop_unknown_languages, fit_language_id, predict_language
@@ -195,6 +196,28 @@ def test_shards_hold_every_text_and_resume_anywhere(spark, odd, pieces, tmp_path
     assert training_shards(encoded.limit(0), Stash(spark, "llm-tests"), end, fill).count() == 0
 
 
+def test_shards_of_texts_that_are_encoded_on_the_way(spark, odd):
+    vocabulary = RankVocabulary(jobs.tokenizer_file(jobs.RANKS))
+    shards = training_shards(odd, Stash(spark, "llm-tests"), vocabulary.end_id, vocabulary.fill_id, length=64, encoder=vocabulary.encoder)
+    held = {}
+    for r in shards.collect():
+        for i, place in enumerate(zip(r.doc_ids, r.pieces, strict=True)):
+            held[place] = np.frombuffer(r.data, "<u2")[64 * i:64 * (i + 1)].tolist()
+    texts = {}
+    for (doc, _), ids in sorted(held.items(), key=lambda x: (x[0][0] is None, x[0])):
+        texts[doc] = texts.get(doc, []) + ids
+    ends = {doc: ids.index(vocabulary.end_id) for doc, ids in texts.items()}
+    assert all(set(ids[ends[doc] + 1:]) <= {vocabulary.fill_id} for doc, ids in texts.items())
+    want = {i: text for i, text in enumerate(ODD_TEXTS) if text is not None} | {None: "b"}
+    assert {doc: vocabulary.decode(ids[:ends[doc]]) for doc, ids in texts.items()} == want
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 1_200_000 + "x", "<|endoftext|> a\x00", "ab" * 300_000])
+def test_long_and_odd_texts_come_back_from_their_ids(text):
+    vocabulary = RankVocabulary(jobs.tokenizer_file(jobs.RANKS))
+    assert vocabulary.decode(vocabulary.encoder()(text)) == text
+
+
 # Made-up pages: the first kind marks its article, the second does not.
 MARKED = """<!DOCTYPE html><html><head><title>T {0}</title><style>p {{}}</style><script>var a = "<p>no</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li><li><a href="/x">News</a></li></ul></nav><div class="ad">Buy it now {0}</div>

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from timebill.llm import (best_fit_packing, decontamination, embedding_dedup, html_content, language_id, merge_dropout, quality,
                           simhash, token_alignment, toxicity, training_order, url_filter, whitening)
+from timebill.llm.byte_tokens import RankVocabulary
 from timebill.llm.texts import bucket_of
 from timebill.session import Stash
 
@@ -24,6 +25,7 @@ URL_RULES = [
     url_filter.UrlRule("block", "com", "/de/"),
 ]
 PIECE_MODEL, BYTE_MODEL, WORD_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,10 +91,10 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as sequences of piece ids in a seeded random order, packed in shards."""
-    vocabulary = piece_vocabulary()
-    encoded = merge_dropout.encode_ids(table(spark, folder, "documents"), vocabulary, dropout=0)
-    return training_order.training_shards(encoded, Stash(spark, "training-order"), vocabulary.end_id, vocabulary.fill_id)
+    """All documents as sequences of token ids in a seeded random order, packed in shards."""
+    vocabulary = RankVocabulary(tokenizer_file(RANKS))
+    return training_order.training_shards(table(spark, folder, "documents"), Stash(spark, "training-order"), vocabulary.end_id,
+                                          vocabulary.fill_id, encoder=vocabulary.encoder)
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

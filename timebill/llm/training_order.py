@@ -8,7 +8,8 @@ stop and resume anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,13 @@ def feistel_slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
 
 
 def training_shards(docs: DataFrame, stash: Stash, end: int, fill: int, token_bytes: int = 2, key: int = 0,
-                    length: int = 1024, per_shard: int = 1024) -> DataFrame:
+                    length: int = 1024, per_shard: int = 1024,
+                    encoder: Callable[[], Callable[[str], Sequence[int]]] | None = None) -> DataFrame:
     """One row per shard of the token ids in ``docs`` (doc_id and ids): shard, first_slot, n_sequences, doc_ids, pieces and data.
 
+    With an ``encoder``, ``docs`` has doc_id and text instead. Each task calls it once for the function that gives a
+    text's ids, so that ids are written as they are made. A null text counts as null ids.
+
     ``data`` holds n_sequences * length ids as unsigned little-endian numbers of ``token_bytes`` (2 or 4), the sequence
     of slot s from id (s - first_slot) * length on. The id ``end`` follows each document and ``fill`` fills up its last
     sequence. ``doc_ids`` and ``pieces`` tell which piece of which document each sequence is. Null ids have no sequence,
@@ -60,13 +65,15 @@ def training_shards(docs: DataFrame, stash: Stash, end: int, fill: int, token_by
     are added afterwards. So the ids are shuffled once, to their shards.
     """
     kind = np.dtype(f"<u{token_bytes}")
+    source = "text" if encoder else "ids"
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
+        encode = encoder() if encoder else None
         for batch in batches:
             tokens, firsts = [], []
             for row in batch.column(1):
-                ids = row.values.to_numpy()
+                ids = np.frombuffer(array("q", encode(row.as_py())), np.int64) if encode else row.values.to_numpy()
                 if len(ids) and not 0 <= ids.min() <= ids.max() <= np.iinfo(kind).max:
                     raise ValueError(f"token ids from {ids.min()} to {ids.max()} do not fit in {token_bytes} bytes")
                 tokens.append(ids.astype(kind).tobytes())
@@ -77,7 +84,7 @@ def training_shards(docs: DataFrame, stash: Stash, end: int, fill: int, token_by
                 ["doc_id", "tokens", "part", "inside"])
 
     # Written once, so that the numbers stay with their rows even if an executor is lost.
-    known = stash(docs.where("ids is not null").select("doc_id", "ids").mapInArrow(
+    known = stash(docs.where(F.col(source).isNotNull()).select("doc_id", source).mapInArrow(
         narrow, "doc_id bigint, tokens binary, part bigint, inside bigint"), "token-ids")
     held = known.groupBy("part").agg(F.max(F.col("inside") + F.floor(F.octet_length("tokens") / (token_bytes * length)) + 1).alias("held"))
     total = held.agg(F.sum("held")).first()[0] or 0
