@@ -13,10 +13,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from timebill.llm.word_segments import text_runs
 from timebill.session import Stash
 
 ROUNDS = 6
@@ -94,18 +96,22 @@ def training_shards(docs: DataFrame, stash: Stash, end: int, fill: int, token_by
     placed = known.join(F.broadcast(offsets), "part").select("doc_id", "tokens", (F.col("inside") + F.col("offset")).alias("first"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stride = length * token_bytes
         for batch in batches:
-            for doc, tokens, first in zip(*batch.columns, strict=True):
-                ids = np.frombuffer(tokens.as_py(), kind)
-                count = len(ids) // length + 1
-                padded = np.full(count * length, fill, kind)
-                padded[:len(ids)], padded[len(ids)] = ids, end
-                tokens, stride = padded.tobytes(), length * token_bytes
-                slots = feistel_slots(first.as_py() + np.arange(count), total, key)
+            for part in text_runs(batch, 1):
+                sizes = pc.binary_length(part.column(1)).to_numpy().astype(np.int64) // token_bytes
+                counts = sizes // length + 1
+                starts, total_here = np.cumsum(counts) - counts, int(counts.sum())
+                piece = np.arange(total_here) - np.repeat(starts, counts)
+                slots = feistel_slots(np.repeat(part.column(2).to_numpy(), counts) + piece, total, key)
+                padded = np.full(total_here * length, fill, kind)
+                for tokens, start, size in zip(part.column(1), (starts * length).tolist(), sizes.tolist(), strict=True):
+                    padded[start:start + size] = np.frombuffer(tokens.as_buffer(), kind)
+                padded[starts * length + sizes] = end
+                ends = pa.py_buffer(np.arange(0, (total_here + 1) * stride, stride, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slots // per_shard), pa.array(slots), pa.array([doc.as_py()] * count, pa.int64()),
-                     pa.array(np.arange(count, dtype=np.int32)),
-                     pa.array([tokens[i:i + stride] for i in range(0, len(tokens), stride)], pa.binary())],
+                    [pa.array(slots // per_shard), pa.array(slots), part.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                     pa.array(piece.astype(np.int32)), pa.Array.from_buffers(pa.binary(), total_here, [None, ends, pa.py_buffer(padded)])],
                     ["shard", "slot", "doc_id", "piece", "tokens"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
