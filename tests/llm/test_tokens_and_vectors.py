@@ -170,3 +170,11 @@ def test_empty_tables(spark):
     assert best_fit_packing.pack_documents(empty, jobs.tokenizer_file(jobs.WORD_MODEL), Stash(spark, "test-empty")).count() == 0
     assert token_alignment.align_tokens(empty, jobs.tokenizer_file(jobs.BYTE_MODEL), jobs.tokenizer_file(jobs.PIECE_MODEL), Stash(spark, "test-empty")).count() == 0
     assert whitening.whiten(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), Stash(spark, "test-empty")).count() == 0
+
+
+def test_byte_level_ids_equal_the_tokenizers_own():
+    file = jobs.tokenizer_file(jobs.BYTE_MODEL)
+    tokenizer, (encode, _) = Tokenizer.from_file(file), token_alignment.byte_level_encoder(file)
+    tokenizer.encode_special_tokens = True
+    texts = [" don't", " <|endoftext|>", " a\x00b", " 日本語😀", "  \n\n x  ", " 1234,5!?", " " + "ab" * 150_000, " " * 1_200_000, "'ll", " é́ß"]
+    assert encode(texts) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

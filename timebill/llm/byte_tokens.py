@@ -16,6 +16,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 TOGETHER = 200_000
 
 
+def rank_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Function from a text of up to ``TOGETHER`` characters to its ids. Names of special tokens are plain text."""
+    from tiktoken import Encoding
+
+    return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 @dataclass(frozen=True)
 class RankVocabulary:
     """``file`` has a line for each piece: its bytes in base64 and its id. Every machine needs a copy."""
@@ -37,10 +44,8 @@ class RankVocabulary:
         return self.end_id + 1
 
     def encoder(self) -> Callable[[str], list[int]]:
-        """Function from a text to its ids. Names of special tokens are plain text."""
-        from tiktoken import Encoding
-
-        encode = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+        """Function from a text of any length to its ids."""
+        encode = rank_encoder(self.ranks)
 
         def ids(text: str) -> list[int]:
             if len(text) <= TOGETHER:

@@ -14,6 +14,7 @@ hold it, so the counts over the corpus need no row for each link.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timebill.llm.byte_tokens import TOGETHER, rank_encoder
 from timebill.llm.incidence import Csr
 from timebill.llm.word_segments import SegmentMemory, text_runs, words_with_blanks
 from timebill.session import Stash
@@ -48,15 +50,26 @@ def byte_letters() -> dict[str, int]:
 
 
 def byte_level_encoder(tokenizer_file: str) -> tuple[Encoder, list[bytes]]:
-    """Encoder of a byte-level vocabulary, and the bytes of each id. Special tokens in texts are plain text."""
+    """Encoder of a byte-level vocabulary, and the bytes of each id. Special tokens in texts are plain text.
+
+    Ids that follow the order of merges serve as ranks, which encode several times faster. Texts too long for that way
+    are encoded by the tokenizer itself, as is everything if the ids don't follow the merges.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer, letters = Tokenizer.from_file(tokenizer_file), byte_letters()
     tokenizer.encode_special_tokens = True
-    names = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
+    names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     raw = [bytes(letters[c] for c in name) if all(c in letters for c in name) else b"" for name in names]
-    return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], raw
+    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    with open(tokenizer_file, encoding="utf-8") as file:
+        merges = json.load(file)["model"]["merges"]
+    joined = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in merges]
+    if joined != names[256:256 + len(joined)]:
+        return lambda texts: list(map(whole, texts)), raw
+    quick = rank_encoder({piece: i for i, piece in enumerate(raw[:256 + len(joined)])})
+    return lambda texts: [quick(text) if len(text) <= TOGETHER else whole(text) for text in texts], raw
 
 
 def piece_encoder(model_file: str) -> tuple[Encoder, list[bytes]]:
