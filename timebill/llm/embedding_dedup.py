@@ -16,13 +16,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from timebill.llm.components import connected_components, spanning_links
 from timebill.llm.texts import thinned
 from timebill.session import Stash
 
-#: Leaf ids of tree t start at t << TREE_BITS.
-TREE_BITS = 48
 #: Pairs of vectors that measure what a forest finds.
 TRIALS = 8192
 #: Links whose leaves are compared at a time.
@@ -98,19 +97,24 @@ class Forest:
                 low, high = beyond <= self.spill, beyond > -self.spill
                 row, node = np.concatenate([row[low], row[high]]), np.concatenate([2 * node[low], 2 * node[high] + 1])
             rows.append(row)
-            leaves.append(node + (tree << TREE_BITS))
+            leaves.append(node + (tree << split.shape[1]))
         row, leaf = np.concatenate(rows), np.concatenate(leaves)
         order = np.lexsort((leaf, row))
         return row[order], leaf[order]
 
 
-def unit_rows(column: pa.Array) -> np.ndarray:
-    """Vectors of length 1, in double precision, from an Arrow column of equally long lists."""
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """The same vectors with length 1, in double precision."""
+    flat = vectors.astype(np.float64)
     flat = flat / np.abs(flat).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
+def matrix(column: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95, recall: float = 0.999, leaf_rows: int = 256,
                  spill: float = 0.3, max_sample: int = 20_000, block_rows: int = 1024, seed: int = 17) -> DataFrame:
     """vec_id, n_links, component_id and kept of every vector.
@@ -128,60 +132,68 @@ def near_vectors(embeddings: DataFrame, stash: Stash, similarity: float = 0.95,
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     found = vectors.where(~sound).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    single = embeddings.schema["embedding"].dataType.elementType == FloatType()
     for (width,) in vectors.where(sound).select(F.size("vector")).distinct().collect():
         own = vectors.where(sound & (F.size("vector") == width))
-        found = found.union(_linked(own, width, stash, similarity, recall, leaf_rows, spill, max_sample, block_rows, seed))
+        found = found.union(_linked(own, width, np.dtype("f4" if single else "f8"), stash, similarity, recall, leaf_rows, spill, max_sample, block_rows, seed))
     return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
-def _linked(vectors: DataFrame, width: int, stash: Stash, similarity: float, recall: float, leaf_rows: int, spill: float,
-            max_sample: int, block_rows: int, seed: int) -> DataFrame:
-    """vec_id, n_links and component_id of sound vectors of one length."""
+def _linked(vectors: DataFrame, width: int, kind: np.dtype, stash: Stash, similarity: float, recall: float, leaf_rows: int,
+            spill: float, max_sample: int, block_rows: int, seed: int) -> DataFrame:
+    """vec_id, n_links and component_id of sound vectors of one length, whose components ``kind`` holds exactly."""
     distinct = stash(vectors.groupBy("vector").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "distinct-vectors")
     total = distinct.count()
     sample = thinned(distinct.select("rep", "vector"), "rep", max_sample, total).toArrow().sort_by("rep")
     spread = float(np.sqrt((2 - 2 * similarity) / width))
-    forest = Forest.fit(unit_rows(sample["vector"].combine_chunks()), total, similarity, recall, leaf_rows,
+    forest = Forest.fit(unit_rows(matrix(sample["vector"].combine_chunks())), total, similarity, recall, leaf_rows,
                         spill * spread, seed)
 
+    # A vector travels to each of its leaves, so it and the list of its leaves are packed as tightly as they can be.
+    leaf_kind = np.min_scalar_type(len(forest.directions) << forest.directions[0].shape[1])
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                units = unit_rows(batch.column(2))
-                row, leaf = forest.leaves(units)
+                given = matrix(batch.column(2))
+                row, leaf = forest.leaves(unit_rows(given))
                 bounds = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+                packed = leaf.astype(leaf_kind)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([x.tobytes() for x in units], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(leaf))], ["rep", "copies", "vector", "leaves"])
+                    [batch.column(0), batch.column(1), pa.array([x.tobytes() for x in given.astype(kind)], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(leaf)),
+                     pa.array([packed[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())],
+                    ["rep", "copies", "vector", "leaves", "all_leaves"])
 
     routed = stash(distinct.select("rep", "copies", "vector").mapInArrow(
-        route, "rep bigint, copies bigint, vector binary, leaves array<bigint>"), "routed-vectors")
+        route, "rep bigint, copies bigint, vector binary, leaves array<bigint>, all_leaves binary"), "routed-vectors")
     # A leaf of more than block_rows vectors is cut into blocks, and every two of its blocks meet in a task of their own.
     blocks = routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(
         F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")).where("blocks > 1")
     mine = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    placed = routed.select("*", F.explode("leaves").alias("leaf")).join(blocks, "leaf", "left").withColumn(
+    placed = routed.select("rep", "copies", "vector", "all_leaves", F.explode("leaves").alias("leaf")).join(blocks, "leaf", "left").withColumn(
         "blocks", F.coalesce("blocks", F.lit(1))).withColumn("mine", mine).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = placed.select("leaf", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine",
-                          "rep", "copies", "vector", "leaves")
+                          "rep", "copies", "vector", "all_leaves")
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         leaf, low, high = key
         rep, copies = rows["rep"].to_numpy(), rows["copies"].to_numpy()
-        units = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1)
+        units = unit_rows(np.frombuffer(b"".join(rows["vector"]), kind).reshape(len(rows), -1))
         left, right = (np.flatnonzero(rows["mine"].to_numpy() == block) for block in (low, high))
         a, b = np.nonzero(units[left] @ units[right].T >= similarity)
         a, b = left[a], right[b]
         if low == high:
             a, b = a[a < b], b[a < b]
         # Two vectors may share several leaves. The link belongs to the first of them.
-        most = max(map(len, rows["leaves"]))
+        linked = np.union1d(a, b)
+        earlier = [own[own < leaf] for own in (np.frombuffer(rows["all_leaves"].iloc[i], leaf_kind) for i in linked)]
+        most = max(map(len, earlier), default=0)
         shared = np.full((len(rows), most), -1, np.int64)
-        for i, own in enumerate(rows["leaves"]):
-            earlier = own[own < leaf]
-            shared[i, :len(earlier)] = earlier
+        for i, own in zip(linked, earlier, strict=True):
+            shared[i, :len(own)] = own
         first = np.ones(len(a), bool)
         for start in range(0, len(a), LINK_SLICE):
             some = slice(start, start + LINK_SLICE)
