@@ -48,3 +48,13 @@ def test_price_view_folds_prices_before_they_meet_the_cases(spark, capsys):
     assert got == [(1, 10, 0, 3), (2, 10, 0, 3), (2, 11, 5, 1)]
     steps = above_join(found, capsys)
     assert "Exchange" not in steps and "Aggregate" not in steps
+
+
+def test_best_category_level_keeps_ties_and_ranks_null_lowest(spark, capsys):
+    pairs = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A")], "case_id long, work_code string")
+    cats = categories(spark, [(1, 10, 2), (1, 11, 2), (1, 12, 3), (1, 13, 1), (2, 10, 2), (2, 14, None), (3, 13, 1)])
+    entries = prices(spark, [entry(c) for c in (10, 11, 12, 14)] + [entry(13, validate_from_diary=1)])
+    found = R.best_category_level(R.best_categories(pairs, cats, entries, PARAMS), entries, PARAMS)
+    assert sorted((r.case_id, r.case_category_id) for r in found.collect()) == [(1, 10), (1, 11), (2, 14)]
+    steps = above_join(found, capsys)
+    assert "Exchange" not in steps and "Aggregate" not in steps
