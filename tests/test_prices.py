@@ -58,3 +58,20 @@ def test_best_category_level_keeps_ties_and_ranks_null_lowest(spark, capsys):
     assert sorted((r.case_id, r.case_category_id) for r in found.collect()) == [(1, 10), (1, 11), (2, 14)]
     steps = above_join(found, capsys)
     assert "Exchange" not in steps and "Aggregate" not in steps
+
+
+def test_a_rate_needs_few_of_the_candidates(spark):
+    dice = random.Random(1)
+    entries = prices(spark, [entry(10, dice.choice([0, 0, *range(1, 60)]), dice.choice(["^", "^", "^", *"abcdefgh"]),
+                                   dice.choice([None, "5", "7"]), dice.randint(1, 5), price_list_id=dice.choice([1, 2])) for _ in range(400)])
+    best = spark.createDataFrame([(case, "A", 10, 1) for case in range(60)], "case_id long, work_code string, case_category_id int, case_category_level int")
+    lists = spark.createDataFrame([(case, case, [None, 1, 2][case % 3], 1) for case in range(60)],
+                                  "case_id long, actor_id long, own_list_id int, default_list_id int")
+    requests = best.select("case_id", "work_code", F.explode(F.array(*map(F.lit, "ABcxyz"))).alias("login"))
+
+    def rates(candidates):
+        return sorted(R.price_list_rate(R.prefer_actor_prices(R.prefer_login_prices(candidates))).collect(), key=str)
+
+    full, few = (step(requests, lists, best, entries, PARAMS) for step in (R.price_candidates, R.deciding_candidates))
+    assert rates(full) == rates(few) != []
+    assert few.count() <= 5 * 2 * requests.count() < full.count()
