@@ -75,3 +75,21 @@ def test_a_rate_needs_few_of_the_candidates(spark):
     full, few = (step(requests, lists, best, entries, PARAMS) for step in (R.price_candidates, R.deciding_candidates))
     assert rates(full) == rates(few) != []
     assert few.count() <= 5 * 2 * requests.count() < full.count()
+
+
+def test_a_charge_needs_few_of_the_discount_rules(spark):
+    dice = random.Random(2)
+    rules = table(spark, "discount_rules", [
+        {"discount_id": n, "actor_id": dice.choice([1, 1, 1, 2]), "case_type_id": dice.choice([None, 0, -1, 1, 2]), "state_id": dice.choice([None, "", "SE", "DK"]),
+         "application_type_id": dice.choice([None, 0, 1, 2]), "work_code_type": dice.choice([None, "T", "t", "A"]), "work_code_id": dice.choice([None, "A", "B"]),
+         "discount_type": dice.choice([1, 2]), "tiers": [(dice.choice([None, Decimal(0), Decimal(50)]), f"@*0.{n}") for _ in range(dice.randint(0, 2))]} for n in range(300)])
+    cases = table(spark, "cases", [{"case_id": n, "case_number": str(n), "case_type_id": n % 4, "state_id": ["SE", "DK", "", "NO"][n // 4 % 4], "application_type_id": n % 3}
+                                   for n in range(48)])
+    roles = table(spark, "case_roles", [{"case_id": n, "actor_id": actor} for n in range(48) for actor in ([1], [2], [1, 2])[n % 3]], role_type_id=4)
+    pairs = cases.select("case_id", F.explode(F.array(*map(F.lit, "ABC"))).alias("work_code"))
+    priced = pairs.select("*", F.explode(F.array(F.lit(10), F.lit(60)).cast("array<decimal(16,4)>")).alias("gross")).select(
+        "*", F.concat_ws("-", "case_id", "work_code", "gross").alias("group_id"), F.lit(0).alias("tag_pos"))
+    stages = D.discount_stages(pairs, cases, roles, rules, PARAMS)
+    full, few = (sorted(D.discount_tier(priced, stages[name]).collect()) for name in ("top_priority_discounts", "deciding_discounts"))
+    assert full == few != []
+    assert stages["deciding_discounts"].count() * 10 < stages["discount_candidates"].count()
