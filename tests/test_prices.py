@@ -77,6 +77,18 @@ def test_a_rate_needs_few_of_the_candidates(spark):
     assert few.count() <= 5 * 2 * requests.count() < full.count()
 
 
+def test_any_user_prices_are_settled_before_they_meet_the_users(spark):
+    entries = prices(spark, [entry(c, actor, price=str(c + actor), day=day) for c in (10, 11, 12) for actor in (0, 7, 8) for day in (1, 2)]
+                     + [entry(12, login="Ann", price="1")])
+    best = spark.createDataFrame([(case, "A", c, 1) for case in (1, 2) for c in (10, 11, 12)], "case_id long, work_code string, case_category_id int, case_category_level int")
+    lists = spark.createDataFrame([(1, 7, None, 1), (2, 9, 1, 1)], "case_id long, actor_id long, own_list_id int, default_list_id int")
+    requests = spark.createDataFrame([(1, "A", "bob"), (2, "A", "bob"), (2, "A", "ann")], "case_id long, work_code string, login string")
+    found = R.deciding_candidates(requests, lists, best, entries, PARAMS).collect()
+    # Both lists are the same, so only pass 1 looks.
+    assert sorted((r.case_id, r.login, r["pass"], r.login_id, r.actor_id, int(r.price)) for r in found) == [
+        (1, "bob", 1, "^", 7, 17), (2, "ann", 1, "Ann", 0, 1), (2, "ann", 1, "^", 0, 10), (2, "bob", 1, "^", 0, 10)]
+
+
 def test_a_charge_needs_few_of_the_discount_rules(spark):
     dice = random.Random(2)
     rules = table(spark, "discount_rules", [
