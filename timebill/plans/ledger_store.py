@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from timebill.config import PostingParams
 from timebill.operators import ledger as L
 from timebill.plans.posting import HEADER_SCHEMA, OUTCOME_COLUMNS, TRANSIENT, PostingRun
-from timebill.session import Stash
+from timebill.session import Stash, write_table
 from timebill.sources.tables import BillingTables
 
 #: Runs whose changes are folded into one snapshot.
@@ -73,7 +73,7 @@ class LedgerStore:
         """Write a run's part of a table, unless a complete one is there."""
         path = f"{self.folder.rstrip('/')}/{table}/run={run}"
         if self._complete(path) is None:
-            rows.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
+            write_table(rows, f"{path}/attempt={uuid.uuid4().hex}")
 
     def read(self, table: str, after: int | None = None, before: int | None = None) -> DataFrame | None:
         """Rows of a table with their ``run``, of runs between the two; None if there are none."""
@@ -128,15 +128,19 @@ def batch_run(batch_id: int) -> int:
     return batch_id * RETRIES
 
 
-def post_run(store: LedgerStore, messages: DataFrame, run: int, tables: BillingTables, params: PostingParams = PostingParams()) -> PostingRun:
-    """Post messages as a run of the ledger; returns its tables.
+def post_run(store: LedgerStore, messages: DataFrame, run: int, tables: BillingTables, params: PostingParams = PostingParams(),
+             among: DataFrame | None = None) -> PostingRun:
+    """Post messages as a run of the ledger, if given only those of the groups ``among``; returns its tables.
 
     Copies of groups that have posted are ignored. Groups that fail for a reason that may clear up wait in the retry
     queue; those that post, or fail for good, leave it. The outcomes are written last: they mark the run as complete.
     """
-    fresh = messages.join(store.state("posted_group", run), "group_id", "left_anti")
-    posting = PostingRun(BillingTables(**{**tables.as_dict(), "time_groups": fresh}), params, store.state("case_number", run),
-                         stash=Stash(store.spark, f"run-{run}"))
+    def fresh(facts: DataFrame) -> DataFrame:
+        facts = facts.join(store.state("posted_group", run), "group_id", "left_anti")
+        return facts if among is None else facts.join(among, "group_id", "left_semi")
+
+    posting = PostingRun(BillingTables(**{**tables.as_dict(), "time_groups": messages}), params, store.state("case_number", run),
+                         stash=Stash(store.spark, f"run-{run}"), only=fresh)
     posted, outcomes = posting.posted, posting.outcomes.select(*OUTCOME_COLUMNS)
     store.write("budget_line", run, posting.budget_lines)
     store.write("time_registration", run, posting.time_registrations)
@@ -166,7 +170,7 @@ def retry_waiting(store: LedgerStore, tables: BillingTables, params: PostingPara
     """
     run = store.next_retry()
     queue = store.state("retry_queue", run).where("waiting").select("group_id", F.col("reason").alias("first_reason"))
-    posting = post_run(store, tables.time_groups.join(queue, "group_id", "left_semi"), run, tables, params)
+    posting = post_run(store, tables.time_groups, run, tables, params, among=queue)
     lines = store.read("posted_request", run - 1, run + 1).drop("run", "case_id")
     outcomes = store.read("outcomes", run - 1, run + 1).select("group_id", "status", "reason")
     return (posting.requests.select("group_id", "tag_pos", "case_id").join(queue, "group_id").join(outcomes, "group_id")
