@@ -23,6 +23,18 @@ def test_greatest_reached_tier_wins_and_ties_go_to_the_least_discount(spark):
                    "high": (7, Decimal("500.00"), "@*0.4")}
 
 
+def test_requests_that_hold_their_tier_are_charged_without_a_shuffle(spark):
+    tier = "struct<discount_id: int, threshold: decimal(14,2), formula: string, discount_type: int>"
+    requests = spark.createDataFrame(
+        [("less", 0, "100", (7, Decimal(0), "@*0.1", 1)), ("more", 0, "100", (8, Decimal(0), "5", 2)), ("plain", 0, "100", None),
+         ("bad", 0, "100", (9, Decimal(0), "@/0", 1)), ("unpriced", 0, None, None)], f"group_id string, tag_pos int, gross string, tier {tier}")
+    requests = requests.select("*", requests.gross.cast("decimal(16,4)").alias("g"), requests.gross.cast("decimal(15,2)").alias("rate"))
+    charged = D.total_charge(requests.drop("gross").withColumnRenamed("g", "gross"))
+    assert {r.group_id: (r.net, r.bad_discount) for r in charged.collect()} == {
+        "less": (Decimal(90), False), "more": (Decimal(105), False), "plain": (Decimal(100), False), "bad": (None, True), "unpriced": (None, False)}
+    assert "Exchange" not in charged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_totals_by_client(spark):
     lines = spark.createDataFrame(
         [(1, 10, "1.50"), (1, 10, "2.50"), (2, 10, "3.00"), (2, 20, "4.00"), (3, 10, "5.00"), (3, None, None)],
