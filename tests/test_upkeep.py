@@ -13,7 +13,7 @@ from timebill.plans import analysis
 from timebill.plans.posting import post_messages, posting_run
 from timebill.plans.sync import KEPT_TAG_SCHEMA, SyncStore, VersionedTable
 from timebill.session import Stash, new_run_dir
-from timebill.sources.messages import parse_messages
+from timebill.sources.messages import faulty_bodies, parse_messages
 from timebill.sources.tables import load_tables
 
 NOON = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone.utc)
@@ -106,6 +106,14 @@ def test_json_faults(spark):
     assert all((r.message is None) == (r.fault is not None) for r in found) and {r.body for r in found} == {body for _, body in rows}
 
 
+def test_only_faulty_messages_keep_their_body(spark):
+    # Made up for the test; the second body is cut short.
+    sound = '{"group_id": "a", "posted_at": "2025-01-01T00:00:00Z", "total_duration_secs": 1, "user": {}, "tags": [], "time_rows": []}'
+    messages = spark.createDataFrame([("a", sound), ("b", sound[:-1])], "group_id string, body string")
+    found = {r.group_id: (r.body, r.fault) for r in faulty_bodies(parse_messages(messages)).collect()}
+    assert found == {"a": (None, None), "b": (sound[:-1], "NOT_JSON")}
+
+
 def test_json_messages_post_like_the_table(spark, sf_small):
     t = load_tables(spark, sf_small)
     body = F.to_json(F.struct(*reversed(t.time_groups.columns)))

@@ -37,3 +37,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return (messages.select("group_id", "body", held.alias("_held"), parsed.alias("_parsed")).withColumn("fault", fault)
             .select("group_id", "body", "fault", F.when(F.col("fault").isNull(), F.struct(
                 F.col("group_id"), *[F.col(f"_parsed.{name}").alias(name) for name in schemas.TIME_GROUPS.fieldNames() if name != "group_id"])).alias("message")))
+
+
+def faulty_bodies(parsed: DataFrame) -> DataFrame:
+    """Parsed messages in which only faulty ones keep their ``body``. A sound one holds its text once, in its columns."""
+    return parsed.withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))
