@@ -1,6 +1,7 @@
 """Invariants of a posting run, and the stream against the batch job."""
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -137,3 +138,15 @@ def test_stream_passes_over_a_half_written_batch(spark, sf_small, tmp_path, run)
     assert final_table(spark, layout, "budget_line").count() == run.budget_lines.count()
     header = run.budget_header(spark.createDataFrame([], HEADER_SCHEMA))
     assert _rows(final_header(spark, layout)) == _rows(header)
+
+
+def test_charges_need_no_more_than_requests_and_their_rates(spark, sf_small):
+    stash, read = Stash(spark, "test-reads"), {}
+
+    def kept(df, name):
+        read[name] = {re.sub(r".*/(?:\d+-)?([a-z_]+)(?:\.parquet|/part-).*", r"\1", path) for path in df.inputFiles()}
+        return stash(df, name)
+
+    PostingRun(load_tables(spark, sf_small), stash=kept).charged
+    assert read["charged"] == {"requests", "request_rates"}
+    assert {"price_list_rate", "person_rate", "tiers"} <= read["request_rates"]

@@ -55,6 +55,12 @@ def test_group_work_code_counts_null_as_a_value(spark):
     assert got == {"same": "DRAFT", "mixed": None, "null": None, "empty": None, "none": None}
 
 
+def test_one_missing_case_stops_a_group(spark):
+    rows = [("one", 1, 1), ("lost", None, 1), ("mixed", 1, 2), ("mixed", None, 2), ("both", 1, 2), ("both", 2, 2)]
+    requests = spark.createDataFrame(rows, "group_id string, case_id long, tag_count int")
+    assert sorted((r.group_id, r.case_id) for r in I.complete_requests(requests).collect()) == [("both", 1), ("both", 2), ("one", 1)]
+
+
 def test_activity_date_in_zone(spark):
     df = facts(spark, [("g", None, 10, None, 100, [row(2018110121, 5), row(2018110200, 5)], [])],
                PostingParams(zone="Asia/Manila"))

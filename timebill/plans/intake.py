@@ -84,10 +84,14 @@ def validate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return I.validate_groups(_checked(spark, sf_dir))
 
 
-def posting_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return I.posting_requests(_checked(spark, sf_dir), read_table(spark, sf_dir, "cases"))
 
 
+def posting_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _requests(spark, sf_dir).drop("tag_count")
+
+
 def unknown_tag_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return I.unknown_tag_report(posting_requests(spark, sf_dir))
 
@@ -98,7 +102,7 @@ def tag_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return I.rate_requests(posting_requests(spark, sf_dir))
+    return I.rate_requests(_requests(spark, sf_dir))
 
 
 def activity_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
