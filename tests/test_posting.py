@@ -150,3 +150,9 @@ def test_charges_need_no_more_than_requests_and_their_rates(spark, sf_small):
     PostingRun(load_tables(spark, sf_small), stash=kept).charged
     assert read["charged"] == {"requests", "request_rates"}
     assert {"price_list_rate", "person_rate", "tiers"} <= read["request_rates"]
+
+
+def test_registrations_follow_from_written_lines(spark, run):
+    made = run.registrations_beside(Stash(spark, "test-lines")(run.budget_lines, "budget_line"))
+    assert made.dtypes == run.time_registrations.dtypes
+    assert made.exceptAll(run.time_registrations).count() == run.time_registrations.exceptAll(made).count() == 0

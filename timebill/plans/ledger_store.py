@@ -143,7 +143,7 @@ def post_run(store: LedgerStore, messages: DataFrame, run: int, tables: BillingT
                          stash=Stash(store.spark, f"run-{run}"), only=fresh)
     posted, outcomes = posting.posted, posting.outcomes.select(*OUTCOME_COLUMNS)
     store.write("budget_line", run, posting.budget_lines)
-    store.write("time_registration", run, posting.time_registrations)
+    store.write("time_registration", run, posting.registrations_beside(store.read("budget_line", run - 1, run + 1)))
     store.write("posted_request", run, L.budget_lines(posted, params, ("group_id", F.col("tag_pos").cast("int").alias("tag_pos"))).select(
         "group_id", "tag_pos", "case_id", "b_l_seq_number", "b_l_amount"))
     store.write("tag_delete", run, posting.tag_deletes)
